@@ -38,13 +38,16 @@ def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rejected(spark: SparkSession, tables_dir: str,
                         out: str | None = None) -> DataFrame:
     """Write every dropped line (source, line_id, reason) to a quarantine
-    folder, partitioned by source and reason, and return what was written.
+    folder, partitioned by source, and return what was written.
 
-    The write is a narrow map of the feeds: no shuffle, one file set per task.
+    The write is a narrow map of the feeds: no shuffle, and since each task
+    reads one feed, one file per task.  Most non-TMAX lines land here, so the
+    quarantine grows with the feed; partitioning by reason as well would
+    multiply the files per task.
     """
     out = out or session.scratch_path(spark, "quarantine")
     (rejected(spark, tables_dir)
-     .write.mode("errorifexists").partitionBy("source", "reason").parquet(out))
+     .write.mode("errorifexists").partitionBy("source").parquet(out))
     return spark.read.parquet(out).select(
         "source", F.col("line_id").cast("bigint"), "reason")
 

@@ -147,9 +147,14 @@ def store_series(series: DataFrame, out: str) -> DataFrame:
 
 
 def yearly_tmax_from_year_files(spark: SparkSession, path: str, out: str,
-                                min_partitions: int | None = 480) -> DataFrame:
+                                min_partitions: int | None = None) -> DataFrame:
     """Read every by-year file as text, store the lenient yearly series at
-    ``out`` and return the stored rows in year order."""
+    ``out`` and return the stored rows in year order.
+
+    ``min_partitions`` spreads a small feed over more tasks (see
+    :func:`thermolog.sources.text.scan_by_year`); a full archive already
+    splits into far more partitions than any such floor.
+    """
     lines = text.scan_by_year(spark, path, min_partitions)
     store_series(lenient_series(lines), out)
     return sinks.read_written_series(spark, out).orderBy("year")

@@ -141,8 +141,10 @@ def write_table(series: DataFrame, target, table: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} "
                   f"LOCATION '{target.location}'")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        location = _jvm_path(spark, f"{target.location}/{table}-{uuid.uuid4().hex[:8]}")
+        location.getFileSystem(_hadoop_conf(spark)).mkdirs(location)
         spark.sql(f"CREATE TABLE {name} (year INT, avg_temp FLOAT) USING parquet "
-                  f"LOCATION '{target.location}/{table}-{uuid.uuid4().hex[:8]}'")
+                  f"LOCATION '{location.toString()}'")
         rows.write.insertInto(name)
         return
     raise TypeError(f"unknown serving target {target!r}")
