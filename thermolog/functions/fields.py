@@ -20,11 +20,12 @@ ELEMENT = 3
 VALUE = 4
 Q_FLAG = 6
 
-# An optional sign and digits, with white space around it.
-_INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
-# An optional sign, digits with an optional fraction, and an optional exponent,
-# with white space around it.
-_DECIMAL = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# White space allowed around a number (Java's ``\s``).
+_SPACE = " \t\n\r\f\x0b"
+# Characters an integer may hold: an optional sign, digits, and white space.
+_INTEGER_CHARS = "0123456789+-" + _SPACE
+# Characters a decimal number may hold: sign, digits, point, exponent marker.
+_DECIMAL_CHARS = "0123456789+-.eE" + _SPACE
 
 
 def col_of(c: Column | str) -> Column:
@@ -33,7 +34,8 @@ def col_of(c: Column | str) -> Column:
 
 def strip_final_cr(line: Column | str) -> Column:
     """The line without one final carriage return (CR LF files read as LF)."""
-    return F.regexp_replace(col_of(line), r"\r\z", "")
+    c = col_of(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(line: Column | str) -> Column:
@@ -49,17 +51,32 @@ def field(fields: Column | str, position: int) -> Column:
     return F.get(col_of(fields), position - 1)
 
 
+def _only(text: Column, chars: str) -> Column:
+    """True when every character of ``text`` is one of ``chars``."""
+    return F.translate(text, chars, "") == F.lit("")
+
+
 def parse_integer(text: Column | str) -> Column:
-    """Integer of a text with optional sign and surrounding white space, else NULL."""
-    return F.regexp_extract(col_of(text), _INTEGER, 1).try_cast("int")
+    """Integer of an optional sign and digits with white space around, else NULL.
+
+    The character check rejects every other form before the cast, whose own
+    parser then fixes the order (``+-1``, ``1 2`` and ``-`` give NULL).  It is
+    equivalent to matching ``^\\s*[+-]?[0-9]+\\s*$`` and much cheaper than a
+    regular expression.
+    """
+    t = col_of(text)
+    return F.when(_only(t, _INTEGER_CHARS), t.try_cast("int"))
 
 
 def parse_decimal(text: Column | str) -> Column:
     """Double of a plain decimal number (sign, digits, fraction, exponent), else NULL.
 
-    ``n/a``, ``1O0``, ``NaN`` and hexadecimal forms are not decimal numbers.
+    Spark's cast also reads ``NaN``, ``Infinity``, hexadecimal and ``12d``
+    forms; none of them passes the character check, so the result equals
+    matching ``^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$``.
     """
-    return F.regexp_extract(col_of(text), _DECIMAL, 1).try_cast("double")
+    t = col_of(text)
+    return F.when(_only(t, _DECIMAL_CHARS), t.try_cast("double"))
 
 
 def year_of(date_str: Column | str) -> Column:

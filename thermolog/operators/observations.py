@@ -110,29 +110,31 @@ def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
 
     ``reason`` is the first failing check, in order: year, element,
     empty_value, quality, value.  ``element=None`` accepts any element that is
-    present.
+    present.  The parsed fields are bound by a second one-row generator, so
+    the year and value are parsed once per line even though both the filter
+    and the output use them.
     """
     f = F.col(_FIELDS)
-    year = fx.year_of(fx.field(f, fx.DATE))
-    elem = fx.field(f, fx.ELEMENT)
-    raw_value = fx.field(f, fx.VALUE)
-    value = fx.parse_decimal(raw_value)
+    parsed = F.struct(
+        fx.year_of(fx.field(f, fx.DATE)).alias("year"),
+        fx.field(f, fx.ELEMENT).alias("element"),
+        fx.field(f, fx.VALUE).alias("_raw_value"),
+        fx.field(f, fx.Q_FLAG).alias("_q_flag"),
+        fx.parse_decimal(fx.field(f, fx.VALUE)).alias("value"),
+        F.size(f).alias("n_fields"),
+    )
+    keep = [c for c in lines.columns if c != line_col]
+    rows = with_fields(lines, line_col).select(*keep, F.inline(F.array(parsed)))
+    elem = F.col("element")
     elem_ok = elem.isNotNull() if element is None else is_element(elem, element)
     reason = (
-        F.when(year.isNull(), F.lit(REASON_YEAR))
+        F.when(F.col("year").isNull(), F.lit(REASON_YEAR))
         .when(~elem_ok, F.lit(REASON_ELEMENT))
-        .when(~is_present(raw_value), F.lit(REASON_EMPTY_VALUE))
-        .when(~passes_quality(fx.field(f, fx.Q_FLAG), rule), F.lit(REASON_QUALITY))
-        .when(value.isNull(), F.lit(REASON_VALUE))
-    )
-    return with_fields(lines, line_col).select(
-        *[c for c in lines.columns if c != line_col],
-        reason.alias("reason"),
-        year.alias("year"),
-        elem.alias("element"),
-        value.alias("value"),
-        F.size(f).alias("n_fields"),
+        .when(~is_present(F.col("_raw_value")), F.lit(REASON_EMPTY_VALUE))
+        .when(~passes_quality(F.col("_q_flag"), rule), F.lit(REASON_QUALITY))
+        .when(F.col("value").isNull(), F.lit(REASON_VALUE))
     )
+    return rows.select(*keep, reason.alias("reason"), "year", "element", "value", "n_fields")
 
 
 def clean_readings(lines: DataFrame, rule: str = LENIENT, element: str | None = "TMAX",
@@ -147,7 +149,7 @@ def clean_readings(lines: DataFrame, rule: str = LENIENT, element: str | None =
         lines = lines.where(F.col(line_col).contains(f",{element},"))
     j = judged(lines, rule, element, line_col).where(F.col("reason").isNull())
     keep = [c for c in lines.columns if c != line_col]
-    extra = [] if element == "TMAX" else ["element"]
+    extra = ["element"] if element is None else []
     return j.select(*keep, "year", *extra, "value",
                     (F.col("value") / F.lit(divisor)).alias("temp_celsius"))
 
