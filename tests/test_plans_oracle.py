@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from thermolog.plans import lines, quality, refresh, sql, stored, yearly
+from thermolog.plans import audit, lines, quality, refresh, sql, stored, yearly
 
 PLANS = [
     (lines.parsed_year_lines, sql.PARSED_YEAR_LINES),
@@ -64,6 +64,9 @@ PLANS = [
     (stored.publish_series, sql.LOAD_COUNTS),
     (stored.reconcile_and_publish, sql.RECONCILE_AND_PUBLISH),
     (refresh.refresh_all_outputs, sql.RAW_LAYOUT_VERDICT),
+    (audit.conflicting_readings, sql.CONFLICTING_READINGS),
+    (audit.station_coverage_by_year, sql.STATION_COVERAGE_BY_YEAR),
+    (audit.late_lines_by_year, sql.LATE_LINES_BY_YEAR),
 ]
 
 

@@ -105,8 +105,9 @@ def filter_quality(obs: DataFrame, rule: str = LENIENT) -> DataFrame:
 
 def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
            line_col: str = "line") -> DataFrame:
-    """Every line with ``reason`` (NULL when kept), ``year``, ``element``,
-    ``value`` (the decimal in field 4, in tenths) and ``n_fields``.
+    """Every line with ``reason`` (NULL when kept), ``station_id``,
+    ``date_str``, ``year``, ``element``, ``value`` (the decimal in field 4, in
+    tenths) and ``n_fields``.
 
     ``reason`` is the first failing check, in order: year, element,
     empty_value, quality, value.  ``element=None`` accepts any element that is
@@ -116,6 +117,8 @@ def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
     """
     f = F.col(_FIELDS)
     parsed = F.struct(
+        fx.field(f, fx.STATION).alias("station_id"),
+        fx.field(f, fx.DATE).alias("date_str"),
         fx.year_of(fx.field(f, fx.DATE)).alias("year"),
         fx.field(f, fx.ELEMENT).alias("element"),
         fx.field(f, fx.VALUE).alias("_raw_value"),
@@ -134,7 +137,8 @@ def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
         .when(~passes_quality(F.col("_q_flag"), rule), F.lit(REASON_QUALITY))
         .when(F.col("value").isNull(), F.lit(REASON_VALUE))
     )
-    return rows.select(*keep, reason.alias("reason"), "year", "element", "value", "n_fields")
+    return rows.select(*keep, reason.alias("reason"), "station_id", "date_str", "year",
+                       "element", "value", "n_fields")
 
 
 def clean_readings(lines: DataFrame, rule: str = LENIENT, element: str | None = "TMAX",

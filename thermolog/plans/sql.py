@@ -22,13 +22,13 @@ _STRICT = "(f[6] IS NOT NULL AND f[6] = '')"
 
 
 def _fields(table: str) -> str:
-    return (f"SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), ',') AS f "
-            f"FROM {table}")
+    return (f"SELECT line_id, loaded_at, "
+            f"string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM {table}")
 
 
 def _judged(table: str, quality: str, element_ok: str = "f[3] = 'TMAX'") -> str:
     return f"""
-SELECT line_id, f, len(f) AS n_fields, {_YEAR} AS year, f[3] AS element,
+SELECT line_id, loaded_at, f, len(f) AS n_fields, {_YEAR} AS year, f[3] AS element,
        {_VALUE} AS value,
        CASE WHEN {_YEAR} IS NULL THEN 'year'
             WHEN f[3] IS NULL OR NOT ({element_ok}) THEN 'element'
@@ -288,3 +288,39 @@ SERVING_STATIONS_ROWS = (f"SELECT year, avg_temp::FLOAT AS avg_temp "
 RECONCILE_AND_PUBLISH = f"""
 SELECT v.total, v.matched, v.match_pct, v.passed, m.message
 FROM ({_SERIES_VERDICT}) v, ({SERIES_VERDICT_MESSAGE}) m"""
+
+# --- audits ----------------------------------------------------------------------
+
+_KEPT_READINGS = f"""
+SELECT 'year_file_lines' AS source, f[1] AS station_id, f[2] AS date_str, year, value,
+       loaded_at
+FROM ({_kept('year_file_lines', _LENIENT)})
+UNION ALL
+SELECT 'station_file_lines' AS source, f[1] AS station_id, f[2] AS date_str, year, value,
+       loaded_at
+FROM ({_kept('station_file_lines', _STRICT)})"""
+
+CONFLICTING_READINGS = f"""
+SELECT source, station_id, date_str, count(*) AS n_readings,
+       min(value) / 10 AS min_temp, max(value) / 10 AS max_temp
+FROM ({_KEPT_READINGS})
+GROUP BY source, station_id, date_str
+HAVING max(value) > min(value)"""
+
+STATION_COVERAGE_BY_YEAR = f"""
+SELECT year,
+       count(DISTINCT station_id) FILTER (WHERE source = 'year_file_lines')
+         AS n_stations_from_years,
+       count(DISTINCT station_id) FILTER (WHERE source = 'station_file_lines')
+         AS n_stations_from_stations
+FROM ({_KEPT_READINGS}) GROUP BY year"""
+
+LATE_LINES_BY_YEAR = f"""
+SELECT source, year, count(*) AS n_lines, count(delay_days) AS n_dated,
+       count(*) FILTER (WHERE delay_days > 30) AS n_late,
+       max(delay_days)::INTEGER AS max_delay_days
+FROM (SELECT source, year,
+             date_diff('day', try_strptime(substr(date_str, 1, 8), '%Y%m%d')::DATE,
+                       loaded_at::DATE) AS delay_days
+      FROM ({_KEPT_READINGS}))
+GROUP BY source, year"""
