@@ -58,6 +58,28 @@ def main(argv: list[str] | None = None) -> int:
             c.add_argument("--jdbc-property", action="append",
                            help="key=value, for example user=... (repeatable)")
 
+    r = sub.add_parser("reconcile-folders",
+                       help="reconcile and publish two series folders of CSV part files")
+    r.add_argument("stations_path")
+    r.add_argument("years_path")
+    r.add_argument("--jdbc-url", default=None)
+    r.add_argument("--jdbc-property", action="append",
+                   help="key=value, for example user=... (repeatable)")
+
+    sc = sub.add_parser("spot-check-folders",
+                        help="chosen years of several series folders, as one CSV file")
+    sc.add_argument("out", help="exact path of the report file")
+    sc.add_argument("paths", nargs="+", help="series folders (missing ones are skipped)")
+    sc.add_argument("--years", default="1950,1975,1990,2000,2020")
+
+    rf = sub.add_parser("refresh-files", help="the full run from the raw text files")
+    rf.add_argument("year_files", help="glob of the by-year text files")
+    rf.add_argument("station_files", help="glob of the by-station text files")
+    rf.add_argument("out", help="output folder")
+    rf.add_argument("--jdbc-url", default=None)
+    rf.add_argument("--jdbc-property", action="append",
+                    help="key=value, for example user=... (repeatable)")
+
     args = p.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"thermolog {args.job}").getOrCreate()
@@ -75,6 +97,17 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "refresh":
             refresh.refresh_all_outputs(spark, args.tables, args.out, _target(args),
                                         raise_on_fail=True).show()
+        elif args.job == "reconcile-folders":
+            stored.reconcile_folders(spark, args.stations_path, args.years_path,
+                                     _target(args)).show(truncate=False)
+        elif args.job == "spot-check-folders":
+            years = [int(y) for y in args.years.split(",")]
+            report = stored.spot_check_folders(spark, args.paths, args.out, years)
+            if report is not None:
+                report.show(500, truncate=False)
+        elif args.job == "refresh-files":
+            refresh.refresh_from_files(spark, args.year_files, args.station_files, args.out,
+                                       _target(args), raise_on_fail=True).show()
         elif args.job == "quarantine":
             quality.quarantine_rejected(spark, args.tables, args.out).groupBy(
                 "source", "reason").count().show()

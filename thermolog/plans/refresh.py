@@ -13,17 +13,20 @@ from thermolog.operators import reconcile as rc
 from thermolog.operators import series as sr
 from thermolog.plans import stored, yearly
 from thermolog.sources import series_store as st
-from thermolog.sources import sinks, tables
+from thermolog.sources import sinks, tables, text
 
 log = logging.getLogger(__name__)
 
 
-def refresh_all_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        target=None, years: Sequence[int] = sr.DEFAULT_YEARS,
-                        tolerance: float = rc.DEFAULT_TOLERANCE,
-                        threshold: float = rc.DEFAULT_THRESHOLD,
-                        raise_on_fail: bool = False) -> DataFrame:
-    """Recompute everything from the landed raw feeds.
+def refresh_outputs(year_lines: DataFrame, station_lines: DataFrame, out_dir: str,
+                    target, years: Sequence[int] = sr.DEFAULT_YEARS,
+                    tolerance: float = rc.DEFAULT_TOLERANCE,
+                    threshold: float = rc.DEFAULT_THRESHOLD,
+                    raise_on_fail: bool = False) -> DataFrame:
+    """Recompute everything from the raw lines of both layouts.
+
+    ``year_lines`` and ``station_lines`` need a ``line`` column: landed tables
+    or text files read with :mod:`thermolog.sources.text`.
 
     1. Series Y (by-year lines, lenient) and S (by-station lines, strict), each
        one aggregate over its feed, checkpointed and stored as one CSV file.
@@ -34,15 +37,13 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str, out_dir: str | Non
        logged as an error; with ``raise_on_fail`` it also fails the call
        (the command line does so), after everything has been published.
     """
-    out_dir = (out_dir or session.scratch_path(spark, "refresh")).rstrip("/")
-    target = target or stored.default_target(spark)
+    spark = year_lines.sparkSession
+    out_dir = out_dir.rstrip("/")
     years_out = f"{out_dir}/{stored.YEAR_DIR}"
     stations_out = f"{out_dir}/{stored.STATION_DIR}"
 
-    y = yearly.store_series(yearly.lenient_series(tables.year_lines(spark, tables_dir)),
-                            years_out)
-    s = yearly.store_series(yearly.strict_series(tables.station_lines(spark, tables_dir)),
-                            stations_out)
+    y = yearly.store_series(yearly.lenient_series(year_lines), years_out)
+    s = yearly.store_series(yearly.strict_series(station_lines), stations_out)
 
     summary = rc.verdict(
         rc.agreement(rc.flag_tolerance(rc.join_series(s, y), tolerance)), threshold)
@@ -61,3 +62,24 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str, out_dir: str | Non
             rc.require_pass(row, threshold)
     return spark.createDataFrame([row], summary.schema).select(
         "total", "matched", "match_pct", "passed")
+
+
+def refresh_all_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        target=None, years: Sequence[int] = sr.DEFAULT_YEARS,
+                        tolerance: float = rc.DEFAULT_TOLERANCE,
+                        threshold: float = rc.DEFAULT_THRESHOLD,
+                        raise_on_fail: bool = False) -> DataFrame:
+    """:func:`refresh_outputs` over the landed tables of ``tables_dir``."""
+    return refresh_outputs(
+        tables.year_lines(spark, tables_dir), tables.station_lines(spark, tables_dir),
+        out_dir or session.scratch_path(spark, "refresh"),
+        target or stored.default_target(spark), years, tolerance, threshold, raise_on_fail)
+
+
+def refresh_from_files(spark: SparkSession, year_glob: str, station_glob: str, out_dir: str,
+                       target=None, raise_on_fail: bool = False) -> DataFrame:
+    """:func:`refresh_outputs` over the raw text files of both layouts."""
+    return refresh_outputs(text.scan_by_year(spark, year_glob, None),
+                           text.scan_by_station(spark, station_glob),
+                           out_dir, target or stored.default_target(spark),
+                           raise_on_fail=raise_on_fail)

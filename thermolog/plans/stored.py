@@ -1,8 +1,10 @@
 """Jobs over stored yearly series: reconcile, report, chart and publish.
 
-The series come from a landed listing of result folders
-``(folder, file_name, line_no, line)``.  A folder's series is the data lines
-of its ``part-*.csv`` files; a folder without such a file is *missing*.
+Most jobs read a landed listing of result folders
+``(folder, file_name, line_no, line)``, which lets every run of an archive be
+checked in one plan; the ``*_folders`` jobs read the CSV folders themselves.
+A folder's series is the data lines of its ``part-*.csv`` files; a folder
+without such a file is *missing*.
 Stored series are small (one row per year), so these plans are dominated by
 the listing scan; joins between two series are broadcast by AQE from their
 measured size.
@@ -402,24 +404,20 @@ def publish_series(spark: SparkSession, tables_dir: str,
     }, target)
 
 
-def reconcile_and_publish(spark: SparkSession, tables_dir: str,
-                          stations_folder: str = STATIONS_FOLDER,
-                          years_folder: str = YEARS_FOLDER, target=None,
-                          threshold: float = rc.DEFAULT_THRESHOLD,
-                          tolerance: float = rc.DEFAULT_TOLERANCE,
-                          raise_on_fail: bool = True) -> DataFrame:
-    """Reconcile, publish both series even when they disagree, then judge.
+def publish_and_judge(stations: DataFrame, years: DataFrame, target,
+                      threshold: float = rc.DEFAULT_THRESHOLD,
+                      tolerance: float = rc.DEFAULT_TOLERANCE,
+                      raise_on_fail: bool = True) -> DataFrame:
+    """Reconcile two series, publish both even when they disagree, then judge.
 
-    Order: fail on a missing folder or no common year (nothing published);
-    publish both whole series (a database error is logged and leaves the
-    verdict unchanged); then fail the run when the verdict failed.
+    Order: fail when no year is common (nothing published); publish both
+    whole series (a database error is logged and leaves the verdict
+    unchanged); then fail when the verdict failed (``raise_on_fail``).  The
+    series are checkpointed, so the agreement and both loads read them once.
     """
-    target = target or default_target(spark)
-    listing = _listing(spark, tables_dir)
-    st.require_folder(listing, stations_folder)
-    st.require_folder(listing, years_folder)
-    stations = session.checkpointed(st.listing_series(listing, stations_folder))
-    years = session.checkpointed(st.listing_series(listing, years_folder))
+    spark = stations.sparkSession
+    stations = session.checkpointed(stations)
+    years = session.checkpointed(years)
     summary = rc.agreement(rc.flag_tolerance(rc.join_series(stations, years), tolerance))
     rc.require_overlap(summary)
     sinks.publish({SERVING_STATIONS: stations, SERVING_YEARS: years}, target)
@@ -430,3 +428,61 @@ def reconcile_and_publish(spark: SparkSession, tables_dir: str,
         rc.require_pass(row, threshold)
     return _row_frame(spark, row, result.schema,
                       ["total", "matched", "match_pct", "passed", "message"])
+
+
+def reconcile_and_publish(spark: SparkSession, tables_dir: str,
+                          stations_folder: str = STATIONS_FOLDER,
+                          years_folder: str = YEARS_FOLDER, target=None,
+                          threshold: float = rc.DEFAULT_THRESHOLD,
+                          tolerance: float = rc.DEFAULT_TOLERANCE,
+                          raise_on_fail: bool = True) -> DataFrame:
+    """Entry point over the landed listing: fail before publishing when a
+    folder is missing, then :func:`publish_and_judge`."""
+    listing = _listing(spark, tables_dir)
+    st.require_folder(listing, stations_folder)
+    st.require_folder(listing, years_folder)
+    return publish_and_judge(st.listing_series(listing, stations_folder),
+                             st.listing_series(listing, years_folder),
+                             target or default_target(spark), threshold, tolerance,
+                             raise_on_fail)
+
+
+# --- stored series as real folders ----------------------------------------------
+
+def reconcile_folders(spark: SparkSession, stations_path: str, years_path: str,
+                      target=None, threshold: float = rc.DEFAULT_THRESHOLD,
+                      tolerance: float = rc.DEFAULT_TOLERANCE,
+                      raise_on_fail: bool = True) -> DataFrame:
+    """:func:`publish_and_judge` over two series folders of CSV part files
+    (local, HDFS or object store); a missing folder fails first."""
+    return publish_and_judge(st.read_series_folder(spark, stations_path),
+                             st.read_series_folder(spark, years_path),
+                             target or default_target(spark), threshold, tolerance,
+                             raise_on_fail)
+
+
+def spot_check_folders(spark: SparkSession, paths: Sequence[str], out: str,
+                       years: Sequence[int] = sr.DEFAULT_YEARS) -> DataFrame | None:
+    """Chosen years of every readable series folder, as one CSV at ``out``.
+
+    Missing folders are skipped; with none readable nothing is written and
+    None is returned.
+    """
+    frames = []
+    for p in paths:
+        df = st.read_series_folder(spark, p, on_missing=st.SKIP)
+        if df is not None:
+            frames.append(sr.to_report(sr.tag_origin(df, p)))
+    if not frames:
+        log.warning("no readable series folder; no report written")
+        return None
+    sinks.write_report(sr.filter_years(sr.union_sources(frames), years), out)
+    return sinks.read_report_file(spark, out)
+
+
+def chart_series_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Chart data of a series folder; a missing folder gives no rows."""
+    df = st.read_series_folder(spark, path, on_missing=st.SKIP)
+    if df is None:
+        return spark.createDataFrame([], "year INT, avg_temp DOUBLE")
+    return sr.sort_series(df)
