@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -75,3 +76,12 @@ def test_real_folder_round_trip(spark, scratch):
     assert st.read_series_folder(spark, f"{scratch}/nothing", on_missing=st.SKIP) is None
     with pytest.raises(st.MissingSeriesError):
         st.read_series_folder(spark, f"{scratch}/nothing")
+
+
+def test_real_folder_with_swapped_header_is_an_error(spark, scratch):
+    folder = f"{scratch}/swapped"
+    os.makedirs(folder)
+    with open(f"{folder}/part-00000-a.csv", "w") as fh:
+        fh.write("avg_temp,year\n10.5,1950\n")
+    with pytest.raises(Exception, match="(?i)header|schema|year"):
+        st.read_series_folder(spark, folder).collect()
