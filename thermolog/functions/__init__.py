@@ -1,0 +1 @@
+"""Column expressions over raw lines and results; all built-in Spark functions."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps that compose with ``DataFrame.transform``."""

@@ -1,0 +1 @@
+"""Whole jobs: each reads its inputs, composes operators and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Reading raw feeds and stored series, and writing results."""
