@@ -124,11 +124,13 @@ def serving_rows(series: DataFrame) -> DataFrame:
 def write_table(series: DataFrame, target, table: str) -> None:
     """Drop, recreate as ``(year INT, avg_temp FLOAT)`` and fill a serving table.
 
-    Over JDBC the executors insert in batches of ``batchsize``; Spark's
+    Over JDBC the rows are inserted in batches of ``batchsize``; Spark's
     overwrite mode drops and recreates the table with the declared column
     types.  In a catalog the table is a Parquet table under the target folder.
+    A series has one row per year, so it is written from one partition: one
+    database connection, or one file, instead of one per shuffle partition.
     """
-    rows = serving_rows(series)
+    rows = serving_rows(series).coalesce(1)
     if isinstance(target, JdbcTarget):
         props = dict(target.properties)
         props.setdefault("batchsize", str(target.batchsize))
