@@ -38,12 +38,14 @@ def strip_final_cr(line: Column | str) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: Column | str, max_fields: int = -1) -> Column:
     """Split at every comma: n commas give n + 1 fields, empty ones kept.
 
-    Quotes are literal.  A blank line gives one empty field.
+    Quotes are literal.  A blank line gives one empty field.  With
+    ``max_fields`` the split stops there and the last field holds the rest of
+    the line.
     """
-    return F.split(col_of(line), ",", -1)
+    return F.split(col_of(line), ",", max_fields)
 
 
 def field(fields: Column | str, position: int) -> Column:

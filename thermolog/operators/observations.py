@@ -30,9 +30,13 @@ REASON_QUALITY = "quality"
 REASON_VALUE = "value"
 
 _FIELDS = "_fields"
+# The rules read nothing past the quality flag, so their split stops after
+# field 7: field counts stay exact up to 6, and a junk line of thousands of
+# run-together records does not become an array of thousands of fields.
+RULE_FIELDS = fx.Q_FLAG + 1
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def with_fields(lines: DataFrame, line_col: str = "line", max_fields: int = -1) -> DataFrame:
     """Add ``_fields``: the split of the line without its final carriage return.
 
     The split is bound through a one-element ``explode`` on purpose.  A plain
@@ -40,7 +44,7 @@ def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``split`` into every predicate and re-splits each line several times; the
     generator is an optimisation barrier, so each line is split exactly once.
     """
-    arr = F.array(fx.split_fields(fx.strip_final_cr(line_col)))
+    arr = F.array(fx.split_fields(fx.strip_final_cr(line_col), max_fields))
     return lines.select("*", F.explode(arr).alias(_FIELDS))
 
 
@@ -107,7 +111,8 @@ def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
            line_col: str = "line") -> DataFrame:
     """Every line with ``reason`` (NULL when kept), ``station_id``,
     ``date_str``, ``year``, ``element``, ``value`` (the decimal in field 4, in
-    tenths) and ``n_fields``.
+    tenths) and ``n_fields`` (the field count, exact up to 6; 7 stands for 7
+    or more).
 
     ``reason`` is the first failing check, in order: year, element,
     empty_value, quality, value.  ``element=None`` accepts any element that is
@@ -127,7 +132,7 @@ def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
         F.size(f).alias("n_fields"),
     )
     keep = [c for c in lines.columns if c != line_col]
-    rows = with_fields(lines, line_col).select(*keep, F.inline(F.array(parsed)))
+    rows = with_fields(lines, line_col, RULE_FIELDS).select(*keep, F.inline(F.array(parsed)))
     elem = F.col("element")
     elem_ok = elem.isNotNull() if element is None else is_element(elem, element)
     reason = (
@@ -141,6 +146,31 @@ def judged(lines: DataFrame, rule: str, element: str | None = "TMAX",
                        "element", "value", "n_fields")
 
 
+def rejection_reason(lines: DataFrame, rule: str, element: str | None = "TMAX",
+                     line_col: str = "line") -> DataFrame:
+    """Every line with only ``reason`` (NULL when kept) and ``n_fields``
+    (exact up to 6; 7 stands for 7 or more).
+
+    Unlike :func:`judged`, nothing is bound ahead of the checks, so the
+    ``CASE`` stops at the first failing check: a line that fails on its
+    element (most lines of a feed) never has its value parsed.
+    """
+    f = F.col(_FIELDS)
+    elem = fx.field(f, fx.ELEMENT)
+    raw_value = fx.field(f, fx.VALUE)
+    elem_ok = elem.isNotNull() if element is None else is_element(elem, element)
+    reason = (
+        F.when(fx.year_of(fx.field(f, fx.DATE)).isNull(), F.lit(REASON_YEAR))
+        .when(~elem_ok, F.lit(REASON_ELEMENT))
+        .when(~is_present(raw_value), F.lit(REASON_EMPTY_VALUE))
+        .when(~passes_quality(fx.field(f, fx.Q_FLAG), rule), F.lit(REASON_QUALITY))
+        .when(fx.parse_decimal(raw_value).isNull(), F.lit(REASON_VALUE))
+    )
+    keep = [c for c in lines.columns if c != line_col]
+    return with_fields(lines, line_col, RULE_FIELDS).select(
+        *keep, reason.alias("reason"), F.size(f).alias("n_fields"))
+
+
 def clean_readings(lines: DataFrame, rule: str = LENIENT, element: str | None = "TMAX",
                    divisor: float = 10.0, line_col: str = "line") -> DataFrame:
     """Kept lines as ``year`` and ``temp_celsius`` (value / divisor), other columns kept.

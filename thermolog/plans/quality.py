@@ -20,8 +20,10 @@ QUARANTINE_SCHEMA = "source STRING, line_id BIGINT, reason STRING"
 
 def judged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of both feeds with ``source`` and ``reason`` (NULL when kept)."""
-    y = obs.judged(tables.year_lines(spark, tables_dir).select("line_id", "line"), obs.LENIENT)
-    s = obs.judged(tables.station_lines(spark, tables_dir).select("line_id", "line"), obs.STRICT)
+    y = obs.rejection_reason(tables.year_lines(spark, tables_dir).select("line_id", "line"),
+                             obs.LENIENT)
+    s = obs.rejection_reason(tables.station_lines(spark, tables_dir).select("line_id", "line"),
+                             obs.STRICT)
     return (
         y.select(F.lit(tables.YEAR_FILE_LINES).alias("source"), "line_id", "reason", "n_fields")
         .unionByName(s.select(F.lit(tables.STATION_FILE_LINES).alias("source"),
