@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from thermolog.__main__ import main
+from thermolog.schemas import LINES
 
 
 def test_refresh_fails_the_run_on_a_failed_verdict(spark, data_root, scratch):
@@ -13,3 +16,14 @@ def test_refresh_fails_the_run_on_a_failed_verdict(spark, data_root, scratch):
 def test_quarantine_and_yearly_jobs_succeed(spark, data_root, scratch):
     assert main(["quarantine", str(data_root / "sf0.001"), "--out", f"{scratch}/q"]) == 0
     assert main(["reconcile", str(data_root / "sf0.001")]) == 0
+
+
+def test_stream_once_from_the_command_line(spark, scratch):
+    # Made-up landed lines.
+    rows = [(1, "f.csv", "A,19500101,TMAX,100,,,7,", dt.datetime(2020, 1, 1)),
+            (2, "f.csv", "A,19500102,TMAX,300", dt.datetime(2020, 1, 2))]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{scratch}/landing")
+    assert main(["stream-yearly", f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt",
+                 "--once"]) == 0
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert [(r["year"], r["n_readings"], r["avg_temp"]) for r in got] == [(1950, 2, 20.0)]

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from thermolog.operators.reconcile import ReconciliationError
 from thermolog.plans import quality, refresh, stored, yearly
 from thermolog.sources import sinks
+from thermolog.streaming import yearly as streams
 
 
 def _target(args):
@@ -80,6 +81,16 @@ def main(argv: list[str] | None = None) -> int:
     rf.add_argument("--jdbc-property", action="append",
                     help="key=value, for example user=... (repeatable)")
 
+    sm = sub.add_parser("stream-yearly",
+                        help="keep the yearly mean TMAX of a landing folder current")
+    sm.add_argument("landing", help="folder where raw lines land as Parquet files")
+    sm.add_argument("out", help="folder of result snapshots (one per micro-batch)")
+    sm.add_argument("checkpoint", help="checkpoint folder of the streaming query")
+    sm.add_argument("--rule", choices=("lenient", "strict"), default="lenient")
+    sm.add_argument("--max-files-per-trigger", type=int, default=None)
+    sm.add_argument("--once", action="store_true",
+                    help="process what has landed, then stop")
+
     args = p.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"thermolog {args.job}").getOrCreate()
@@ -108,6 +119,11 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "refresh-files":
             refresh.refresh_from_files(spark, args.year_files, args.station_files, args.out,
                                        _target(args), raise_on_fail=True).show()
+        elif args.job == "stream-yearly":
+            query = streams.start_yearly_tmax(
+                spark, args.landing, args.out, args.checkpoint, args.rule,
+                args.max_files_per_trigger, available_now=args.once)
+            query.awaitTermination()
         elif args.job == "quarantine":
             quality.quarantine_rejected(spark, args.tables, args.out).groupBy(
                 "source", "reason").count().show()

@@ -62,7 +62,14 @@ def _yearly_finish(batch: DataFrame) -> DataFrame:
 def start_yearly_tmax(spark: SparkSession, landing: str, out: str, checkpoint: str,
                       rule: str, max_files_per_trigger: int | None = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the running yearly mean of one landed feed under ``rule``."""
+    """Start the running yearly mean of one landed feed under ``rule``.
+
+    ``available_now`` processes what has landed and stops; otherwise the
+    query runs until stopped, one micro-batch as files arrive.  The number
+    of state partitions is fixed by ``spark.sql.shuffle.partitions`` at the
+    first start; with one state row per year a small value (8 to 32) is
+    enough.
+    """
     totals = running_totals(landed_lines(spark, landing, max_files_per_trigger), rule)
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
