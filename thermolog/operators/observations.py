@@ -61,7 +61,7 @@ def parse_observations(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     f = F.col(_FIELDS)
     return (
-        with_fields(lines, line_col)
+        with_fields(lines, line_col, RULE_FIELDS)
         .select(
             *[c for c in lines.columns if c != line_col],
             fx.field(f, fx.STATION).alias("station_id"),
@@ -198,7 +198,7 @@ def drop_malformed(lines: DataFrame, divisor: float = 10.0,
     f = F.col(_FIELDS)
     keep = [c for c in lines.columns if c != line_col]
     return (
-        with_fields(lines, line_col)
+        with_fields(lines, line_col, RULE_FIELDS)
         .select(*keep,
                 fx.year_of(fx.field(f, fx.DATE)).alias("year"),
                 fx.to_celsius(fx.field(f, fx.VALUE), divisor).alias("temp_celsius"))

@@ -36,14 +36,14 @@ def split_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def year_of_year_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every by-year line with the year of its date field (NULL when unreadable)."""
     f = F.col("_fields")
-    return obs.with_fields(_year_lines(spark, tables_dir)).select(
+    return obs.with_fields(_year_lines(spark, tables_dir), max_fields=obs.RULE_FIELDS).select(
         "line_id", fx.year_of(fx.field(f, fx.DATE)).alias("year"))
 
 
 def celsius_of_year_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every by-year line with its value in degrees (NULL when not a number)."""
     f = F.col("_fields")
-    return obs.with_fields(_year_lines(spark, tables_dir)).select(
+    return obs.with_fields(_year_lines(spark, tables_dir), max_fields=obs.RULE_FIELDS).select(
         "line_id", fx.to_celsius(fx.field(f, fx.VALUE)).alias("temp_celsius"))
 
 
