@@ -7,6 +7,7 @@ The landed lines are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -74,3 +75,14 @@ def test_layout_comparison_stream(spark, scratch):
     assert got[1975]["avg_temp_from_years"] == pytest.approx(17.5)
     assert got[1975]["avg_temp_from_stations"] == pytest.approx(5.0)
     assert got[1975]["is_match"] is False
+
+
+def test_snapshot_retention_keeps_only_this_runs_newest(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, (line, d) in enumerate(FIRST):
+        _lines(spark, [(line, d)], 10 * i).coalesce(1).write.mode("append").parquet(landing)
+    streams.start_yearly_tmax(spark, landing, out, ckpt, obs.LENIENT,
+                              keep_snapshots=2).awaitTermination()
+    kept = sorted(n for n in os.listdir(out) if n.startswith("batch="))
+    assert len(kept) == 2
+    assert _snapshot(spark, out) == _batch(spark, FIRST, obs.LENIENT)

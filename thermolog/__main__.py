@@ -90,6 +90,8 @@ def main(argv: list[str] | None = None) -> int:
     sm.add_argument("--max-files-per-trigger", type=int, default=None)
     sm.add_argument("--once", action="store_true",
                     help="process what has landed, then stop")
+    sm.add_argument("--keep-snapshots", type=int, default=10,
+                    help="snapshot folders of this run to keep (default 10)")
 
     args = p.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
@@ -122,7 +124,8 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "stream-yearly":
             query = streams.start_yearly_tmax(
                 spark, args.landing, args.out, args.checkpoint, args.rule,
-                args.max_files_per_trigger, available_now=args.once)
+                args.max_files_per_trigger, available_now=args.once,
+                keep_snapshots=args.keep_snapshots)
             query.awaitTermination()
         elif args.job == "quarantine":
             quality.quarantine_rejected(spark, args.tables, args.out).groupBy(

@@ -13,7 +13,8 @@ running counts and sums in Spark's state store.
   resumes without losing or double-counting lines.
 * The sink keeps one snapshot of the whole (small) result per micro-batch
   under ``batch=<id>``; rewriting the same batch after a failure replaces only
-  that batch's folder.  Readers take the newest batch.
+  that batch's folder.  Readers take the newest batch; ``keep_snapshots``
+  bounds how many folders a long-running query leaves behind.
 """
 
 from __future__ import annotations
@@ -46,10 +47,26 @@ def running_totals(lines: DataFrame, rule: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"), F.sum("value").alias("sum_value"))
 
 
-def _snapshot_writer(out: str, finish):
+def _snapshot_writer(out: str, finish, keep_snapshots: int | None = None):
+    """foreachBatch function writing each micro-batch's result to
+    ``out/batch=<id>``.
+
+    With ``keep_snapshots``, snapshot folders written earlier by this same
+    writer are removed once that many newer ones exist; folders from earlier
+    runs are left alone.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch).coalesce(1)
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+        path = f"{out}/batch={batch_id}"
+        finish(batch).coalesce(1).write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        while keep_snapshots and len(written) > keep_snapshots:
+            old = written.pop(0)
+            spark = batch.sparkSession
+            jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
     return write
 
 
@@ -61,19 +78,20 @@ def _yearly_finish(batch: DataFrame) -> DataFrame:
 
 def start_yearly_tmax(spark: SparkSession, landing: str, out: str, checkpoint: str,
                       rule: str, max_files_per_trigger: int | None = 1,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      keep_snapshots: int | None = None) -> StreamingQuery:
     """Start the running yearly mean of one landed feed under ``rule``.
 
     ``available_now`` processes what has landed and stops; otherwise the
     query runs until stopped, one micro-batch as files arrive.  The number
     of state partitions is fixed by ``spark.sql.shuffle.partitions`` at the
     first start; with one state row per year a small value (8 to 32) is
-    enough.
+    enough.  ``keep_snapshots`` bounds the snapshot folders this run leaves.
     """
     totals = running_totals(landed_lines(spark, landing, max_files_per_trigger), rule)
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_snapshot_writer(out, _yearly_finish)))
+              .foreachBatch(_snapshot_writer(out, _yearly_finish, keep_snapshots)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -93,7 +111,8 @@ def _sides_finish(tolerance: float):
 def start_layout_comparison(spark: SparkSession, year_landing: str, station_landing: str,
                             out: str, checkpoint: str, tolerance: float = 0.05,
                             max_files_per_trigger: int | None = 1,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            keep_snapshots: int | None = None) -> StreamingQuery:
     """Keep the per-year comparison of both layouts current.
 
     Both feeds are parsed under their own rule, tagged, unioned and aggregated
@@ -115,7 +134,8 @@ def start_layout_comparison(spark: SparkSession, year_landing: str, station_land
     )
     writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_snapshot_writer(out, _sides_finish(tolerance))))
+              .foreachBatch(_snapshot_writer(out, _sides_finish(tolerance),
+                                             keep_snapshots)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
