@@ -69,3 +69,12 @@ def test_refresh_from_text_files(spark, scratch):
     assert os.path.exists(f"{scratch}/out/final_check/final_check.csv")
     assert main(["spot-check-folders", f"{scratch}/cli.csv",
                  f"{scratch}/out/tmax_from_year_files/"]) == 0
+
+
+def test_spot_check_folders_skips_an_unreadable_folder(spark, scratch, folders):
+    bad = f"{scratch}/bad"
+    os.makedirs(bad)
+    with open(f"{bad}/part-00000-a.csv", "w") as fh:
+        fh.write("avg_temp,year\n10.5,1950\n")
+    rows = stored.spot_check_folders(spark, [bad, folders[1]], f"{scratch}/c.csv")
+    assert {r["origin"] for r in rows.collect()} == {folders[1]}

@@ -465,14 +465,22 @@ def spot_check_folders(spark: SparkSession, paths: Sequence[str], out: str,
                        years: Sequence[int] = sr.DEFAULT_YEARS) -> DataFrame | None:
     """Chosen years of every readable series folder, as one CSV at ``out``.
 
-    Missing folders are skipped; with none readable nothing is written and
-    None is returned.
+    A folder that is missing or cannot be read (for example a part file with
+    a wrong header) is skipped.  Spark reads lazily, so each series, a few
+    hundred rows, is checkpointed inside the guard to surface read errors
+    there.  With no readable folder nothing is written and None is returned.
     """
     frames = []
     for p in paths:
-        df = st.read_series_folder(spark, p, on_missing=st.SKIP)
-        if df is not None:
-            frames.append(sr.to_report(sr.tag_origin(df, p)))
+        try:
+            df = st.read_series_folder(spark, p, on_missing=st.SKIP)
+            if df is None:
+                continue
+            df = session.checkpointed(df)
+        except Exception as e:  # an unreadable source is skipped, as a missing one
+            log.warning("series folder %s cannot be read; skipped (%s)", p, e)
+            continue
+        frames.append(sr.to_report(sr.tag_origin(df, p)))
     if not frames:
         log.warning("no readable series folder; no report written")
         return None
