@@ -5,7 +5,7 @@ by-station strict), as the yearly jobs do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolog.operators import observations as obs
@@ -76,3 +76,28 @@ def late_lines_by_year(spark: SparkSession, tables_dir: str, late_days: int = 30
              F.count_if(F.col("delay_days") > late_days).alias("n_late"),
              F.max("delay_days").alias("max_delay_days"))
     )
+
+
+def station_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and year: kept TMAX readings, contributing stations, and the
+    station with the most readings with its share of the year.
+
+    Readings are counted per (feed, year, station) first, combined map-side,
+    so a dominant station costs one partial row per task; the ranking then
+    runs over one row per station and year.  Ties go to the smallest station
+    id.
+    """
+    per_station = kept_readings(spark, tables_dir).groupBy("source", "year", "station_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    by_year = Window.partitionBy("source", "year")
+    ranked = per_station.select(
+        "source", "year", "station_id", "n",
+        F.sum("n").over(by_year).alias("n_readings"),
+        F.count(F.lit(1)).over(by_year).alias("n_stations"),
+        F.row_number().over(by_year.orderBy(F.col("n").desc(), F.col("station_id")))
+        .alias("rank"),
+    )
+    return ranked.where(F.col("rank") == 1).select(
+        "source", "year", "n_readings", "n_stations",
+        F.col("station_id").alias("top_station"), F.col("n").alias("top_readings"),
+        (F.col("n") / F.col("n_readings")).alias("top_share"))

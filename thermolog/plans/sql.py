@@ -324,3 +324,16 @@ FROM (SELECT source, year,
                        loaded_at::DATE) AS delay_days
       FROM ({_KEPT_READINGS}))
 GROUP BY source, year"""
+
+STATION_SHARE_BY_YEAR = f"""
+WITH per_station AS (
+  SELECT source, year, station_id, count(*) AS n FROM ({_KEPT_READINGS})
+  GROUP BY source, year, station_id),
+ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY source, year) AS n_readings,
+         count(*) OVER (PARTITION BY source, year) AS n_stations,
+         row_number() OVER (PARTITION BY source, year ORDER BY n DESC, station_id) AS rk
+  FROM per_station)
+SELECT source, year, n_readings::BIGINT AS n_readings, n_stations::BIGINT AS n_stations,
+       station_id AS top_station, n AS top_readings, n / n_readings AS top_share
+FROM ranked WHERE rk = 1"""
