@@ -7,7 +7,6 @@ aggregate, instead of a driver-side loop with a job per pair.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from thermolog.functions import fields as fx
 from thermolog.functions import text as tx
 
-log = logging.getLogger(__name__)
-
 DEFAULT_TOLERANCE = 0.05
 DEFAULT_THRESHOLD = 90.0
 
@@ -41,6 +38,7 @@ def join_series(stations: DataFrame, years: DataFrame, on: Sequence[str] = ("yea
 
 
 def with_abs_diff(joined: DataFrame) -> DataFrame:
+    """Add ``abs_diff``, the unrounded absolute difference of the pair."""
     return joined.withColumn(
         "abs_diff", fx.abs_diff("avg_temp_from_stations", "avg_temp_from_years"))
 
@@ -66,6 +64,8 @@ def verdict(summary: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFra
 
 
 def with_message(verdicts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Add ``message``: pass or fail, the percentage to two decimals, the
+    number of pairs and the threshold."""
     return verdicts.withColumn(
         "message", tx.verdict_message("match_pct", "total", "passed", threshold))
 

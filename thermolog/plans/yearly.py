@@ -10,7 +10,6 @@ and one exchange instead of two aggregates and a join.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,6 @@ from thermolog.operators import reconcile as rc
 from thermolog.operators import series as sr
 from thermolog.sources import sinks, tables, text
 
-log = logging.getLogger(__name__)
-
 YEARS = "years"
 STATIONS = "stations"
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolog.schemas import REPORT, SERIES
+from thermolog.schemas import REPORT, SERIES, SERVING
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +118,7 @@ class CatalogTarget:
 
 def serving_rows(series: DataFrame) -> DataFrame:
     """``(year INT, avg_temp FLOAT)``: the mean rounded to a 32-bit float."""
-    return series.select(F.col("year").cast("int"), F.col("avg_temp").cast("float"))
+    return series.select(*[F.col(f.name).cast(f.dataType) for f in SERVING.fields])
 
 
 def write_table(series: DataFrame, target, table: str) -> None:
