@@ -251,8 +251,7 @@ def overlap(spark: SparkSession, tables_dir: str,
             years_folder: str = YEARS_FOLDER) -> DataFrame:
     """``n_pairs``; fails when a folder is missing or the series share no year."""
     listing = _listing(spark, tables_dir)
-    st.require_folder(listing, stations_folder)
-    st.require_folder(listing, years_folder)
+    st.require_folders(listing, [stations_folder, years_folder])
     pairs = rc.join_series(st.listing_series(listing, stations_folder),
                            st.listing_series(listing, years_folder))
     n = pairs.count()
@@ -265,8 +264,7 @@ def _summary(spark, tables_dir, stations_folder, years_folder, tolerance, thresh
              require_folders: bool):
     listing = _listing(spark, tables_dir)
     if require_folders:
-        st.require_folder(listing, stations_folder)
-        st.require_folder(listing, years_folder)
+        st.require_folders(listing, [stations_folder, years_folder])
     pairs = rc.join_series(st.listing_series(listing, stations_folder),
                            st.listing_series(listing, years_folder))
     summary = rc.verdict(rc.agreement(rc.flag_tolerance(pairs, tolerance)), threshold)
@@ -439,8 +437,7 @@ def reconcile_and_publish(spark: SparkSession, tables_dir: str,
     """Entry point over the landed listing: fail before publishing when a
     folder is missing, then :func:`publish_and_judge`."""
     listing = _listing(spark, tables_dir)
-    st.require_folder(listing, stations_folder)
-    st.require_folder(listing, years_folder)
+    st.require_folders(listing, [stations_folder, years_folder])
     return publish_and_judge(st.listing_series(listing, stations_folder),
                              st.listing_series(listing, years_folder),
                              target or default_target(spark), threshold, tolerance,

@@ -79,8 +79,16 @@ def folder_exists(listing: DataFrame, folder: str) -> bool:
 
 
 def require_folder(listing: DataFrame, folder: str) -> None:
-    if not folder_exists(listing, folder):
-        raise MissingSeriesError(f"no part-*.csv file in series folder {folder!r}")
+    require_folders(listing, [folder])
+
+
+def require_folders(listing: DataFrame, folders: Sequence[str]) -> None:
+    """Fail when any listed folder holds no ``part-*.csv`` file (one query for all)."""
+    found = {r["folder"] for r in part_lines(listing.where(F.col("folder").isin(*set(folders))))
+             .select("folder").distinct().collect()}
+    missing = [f for f in folders if f not in found]
+    if missing:
+        raise MissingSeriesError(f"no part-*.csv file in series folders {missing}")
 
 
 def bad_header_files(listing: DataFrame, folder: str) -> DataFrame:
