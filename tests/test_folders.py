@@ -43,6 +43,9 @@ def test_spot_check_folders_skips_missing_and_writes_nothing_without_sources(
     rows = stored.spot_check_folders(spark, [folders[1], f"{scratch}/none", folders[0]], out)
     got = [(r["year"], r["origin"]) for r in rows.collect()]
     assert len(got) == 9
+    only_years = stored.spot_check_folders(spark, [folders[1], f"{scratch}/none"],
+                                           f"{scratch}/check/one.csv")
+    assert sorted(r["year"] for r in only_years.collect()) == [1950, 1975, 1990, 2000, 2020]
     assert stored.spot_check_folders(spark, [f"{scratch}/none"], f"{scratch}/x.csv") is None
     assert not os.path.exists(f"{scratch}/x.csv")
     assert stored.chart_series_folder(spark, f"{scratch}/none").count() == 0
