@@ -68,6 +68,7 @@ PLANS = [
     (audit.station_coverage_by_year, sql.STATION_COVERAGE_BY_YEAR),
     (audit.late_lines_by_year, sql.LATE_LINES_BY_YEAR),
     (audit.station_share_by_year, sql.STATION_SHARE_BY_YEAR),
+    (stored.series_revisions, sql.SERIES_REVISIONS),
 ]
 
 

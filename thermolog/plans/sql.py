@@ -337,3 +337,15 @@ ranked AS (
 SELECT source, year, n_readings::BIGINT AS n_readings, n_stations::BIGINT AS n_stations,
        station_id AS top_station, n AS top_readings, n / n_readings AS top_share
 FROM ranked WHERE rk = 1"""
+
+SERIES_REVISIONS = f"""
+WITH rows AS (SELECT {_RUN} AS run, folder, year, avg_temp FROM ({_SERIES_ROWS})),
+sided AS (
+  SELECT CASE WHEN folder = run || 'tmax_from_station_files/' THEN 'stations'
+              WHEN folder = run || 'tmax_from_year_files/' THEN 'years' END AS side,
+         run, year, avg_temp
+  FROM rows)
+SELECT side, year, count(DISTINCT run) AS n_runs, min(avg_temp) AS min_avg,
+       max(avg_temp) AS max_avg, max(avg_temp) - min(avg_temp) AS spread,
+       min(run) AS first_run, max(run) AS last_run
+FROM sided WHERE side IS NOT NULL GROUP BY side, year"""

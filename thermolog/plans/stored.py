@@ -355,6 +355,28 @@ def run_history(spark: SparkSession, tables_dir: str,
     return rc.verdict(joined, threshold)
 
 
+def series_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stored year changed across runs, per side (stations, years).
+
+    One row per side and year: the runs holding it, the lowest and highest
+    stored mean, their spread (NaN when a NaN was stored), and the first and
+    last run holding it.  One grouped aggregate over the parsed listing.
+    """
+    rows = st.all_series(_listing(spark, tables_dir)).withColumn("run", run_prefix("folder"))
+    side = (F.when(F.col("folder") == F.concat("run", F.lit(STATION_DIR)), F.lit("stations"))
+            .when(F.col("folder") == F.concat("run", F.lit(YEAR_DIR)), F.lit("years")))
+    return (
+        rows.withColumn("side", side).where(F.col("side").isNotNull())
+        .groupBy("side", "year")
+        .agg(F.count_distinct("run").alias("n_runs"),
+             F.min("avg_temp").alias("min_avg"), F.max("avg_temp").alias("max_avg"),
+             F.min("run").alias("first_run"), F.max("run").alias("last_run"))
+        .select("side", "year", "n_runs", "min_avg", "max_avg",
+                (F.col("max_avg") - F.col("min_avg")).alias("spread"),
+                "first_run", "last_run")
+    )
+
+
 def run_percentages(spark: SparkSession, tables_dir: str,
                     tolerance: float = rc.DEFAULT_TOLERANCE) -> DataFrame:
     """``run, match_pct`` for every run."""
