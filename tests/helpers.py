@@ -38,11 +38,9 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _close(x, y) -> bool:
+    # NaN and NULL both arrive here as None: either counts as a missing value.
     if x is None or y is None:
-        if x is None and y is None:
-            return True
-        # NaN and NULL are told apart only by the column checks below.
-        return False
+        return x is None and y is None
     if isinstance(x, float) or isinstance(y, float):
         return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9)
     return x == y
