@@ -84,8 +84,7 @@ def con(tables_dir):
 
 @pytest.mark.parametrize("plan, reference", PLANS, ids=[p.__name__ for p, _ in PLANS])
 def test_plan_matches_reference_sql(spark, tables_dir, con, plan, reference):
-    got = plan(spark, tables_dir).toPandas()
-    assert_same_rows(got, con.execute(reference).df())
+    assert_same_rows(plan(spark, tables_dir), con, reference)
 
 
 def test_sorted_plans_return_rows_in_order(spark, tables_dir):
