@@ -81,3 +81,16 @@ def test_spot_check_folders_skips_an_unreadable_folder(spark, scratch, folders):
         fh.write("avg_temp,year\n10.5,1950\n")
     rows = stored.spot_check_folders(spark, [bad, folders[1]], f"{scratch}/c.csv")
     assert {r["origin"] for r in rows.collect()} == {folders[1]}
+
+
+def test_run_history_over_a_folder_tree(spark, scratch):
+    root = f"{scratch}/archive"
+    _write(spark, f"{root}/runs/2030-01-01/tmax_from_station_files",
+           [(2000, 10.0), (2001, 11.0)])
+    _write(spark, f"{root}/runs/2030-01-01/tmax_from_year_files",
+           [(2000, 10.01), (2001, 12.0), (2002, 3.0)])
+    _write(spark, f"{root}/runs/2030-02-01/tmax_from_year_files", [(2000, 10.0)])
+    got = {r["run"]: tuple(r)[1:] for r in stored.run_history_folders(spark, root).collect()}
+    assert got == {"runs/2030-01-01/": (2, 1, 50.0, False),
+                   "runs/2030-02-01/": (0, 0, None, False)}
+    assert stored.run_history_folders(spark, f"{scratch}/empty").count() == 0

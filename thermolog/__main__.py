@@ -73,6 +73,10 @@ def main(argv: list[str] | None = None) -> int:
     sc.add_argument("paths", nargs="+", help="series folders (missing ones are skipped)")
     sc.add_argument("--years", default="1950,1975,1990,2000,2020")
 
+    rh = sub.add_parser("run-history-folders",
+                        help="reconcile every run under <root>/runs/<date>/ at once")
+    rh.add_argument("root")
+
     rf = sub.add_parser("refresh-files", help="the full run from the raw text files")
     rf.add_argument("year_files", help="glob of the by-year text files")
     rf.add_argument("station_files", help="glob of the by-station text files")
@@ -118,6 +122,9 @@ def main(argv: list[str] | None = None) -> int:
             report = stored.spot_check_folders(spark, args.paths, args.out, years)
             if report is not None:
                 report.show(500, truncate=False)
+        elif args.job == "run-history-folders":
+            stored.run_history_folders(spark, args.root).orderBy("run").show(1000,
+                                                                          truncate=False)
         elif args.job == "refresh-files":
             refresh.refresh_from_files(spark, args.year_files, args.station_files, args.out,
                                        _target(args), raise_on_fail=True).show()

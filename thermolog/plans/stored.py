@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from thermolog import session
 from thermolog.functions import fields as fx
@@ -24,6 +25,7 @@ from thermolog.functions import text as tx
 from thermolog.operators import reconcile as rc
 from thermolog.operators import series as sr
 from thermolog.sources import series_store as st
+from thermolog.schemas import SERIES as SERIES_SCHEMA
 from thermolog.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -329,6 +331,28 @@ def run_prefix(folder) -> F.Column:
     return F.regexp_extract(fx.col_of(folder), r"^(runs/[0-9]{4}-[0-9]{2}-[0-9]{2}/)", 1)
 
 
+def _history(sided: DataFrame, runs: DataFrame, tolerance: float,
+             threshold: float) -> DataFrame:
+    """Per-run reconciliation of ``sided`` rows ``(run, side, year, avg_temp)``
+    over every run in ``runs``: one join on (run, year), one aggregate."""
+    stations = sided.where(F.col("side") == "stations")
+    years = sided.where(F.col("side") == "years")
+    flagged = rc.flag_tolerance(rc.join_series(stations, years, on=("run", "year")), tolerance)
+    per_run = rc.agreement(flagged, keys=("run",))
+    joined = runs.join(per_run, "run", "left").select(
+        "run",
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+        "match_pct",
+    )
+    return rc.verdict(joined, threshold)
+
+
+def _side_of(folder, run) -> F.Column:
+    return (F.when(folder == F.concat(run, F.lit(STATION_DIR)), F.lit("stations"))
+            .when(folder == F.concat(run, F.lit(YEAR_DIR)), F.lit("years")))
+
+
 def run_history(spark: SparkSession, tables_dir: str,
                 tolerance: float = rc.DEFAULT_TOLERANCE,
                 threshold: float = rc.DEFAULT_THRESHOLD) -> DataFrame:
@@ -342,17 +366,36 @@ def run_history(spark: SparkSession, tables_dir: str,
     runs = (listing.select(run_prefix("folder").alias("run")).where(F.col("run") != "")
             .distinct())
     rows = st.all_series(listing).withColumn("run", run_prefix("folder"))
-    stations = rows.where(F.col("folder") == F.concat("run", F.lit(STATION_DIR)))
-    years = rows.where(F.col("folder") == F.concat("run", F.lit(YEAR_DIR)))
-    flagged = rc.flag_tolerance(rc.join_series(stations, years, on=("run", "year")), tolerance)
-    per_run = rc.agreement(flagged, keys=("run",))
-    joined = runs.join(per_run, "run", "left").select(
-        "run",
-        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-        "match_pct",
-    )
-    return rc.verdict(joined, threshold)
+    sided = rows.withColumn("side", _side_of(F.col("folder"), F.col("run")))
+    return _history(sided.where(F.col("side").isNotNull()), runs, tolerance, threshold)
+
+
+def run_history_folders(spark: SparkSession, root: str,
+                        tolerance: float = rc.DEFAULT_TOLERANCE,
+                        threshold: float = rc.DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`run_history` over a tree of real run folders,
+    ``<root>/runs/<YYYY-MM-DD>/tmax_from_{station,year}_files/part-*.csv``.
+
+    All part files are read in one CSV scan; each row's run and side come from
+    the path of its file.  A run appears when at least one of its folders
+    holds a part file.
+    """
+    pattern = f"{root.rstrip('/')}/runs/*/tmax_from_*_files/part-*.csv"
+    try:
+        df = (spark.read.schema(SERIES_SCHEMA)
+              .options(header=True, enforceSchema=False, mode="FAILFAST").csv(pattern))
+    except AnalysisException:
+        log.warning("no stored series under %s", root)
+        return spark.createDataFrame(
+            [], "run STRING, total BIGINT, matched BIGINT, match_pct DOUBLE, passed BOOLEAN")
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_extract(path, r"^(.*/)[^/]*$", 1)
+    run = F.regexp_extract(path, r"(runs/[0-9]{4}-[0-9]{2}-[0-9]{2}/)[^/]+/[^/]*$", 1)
+    rows = df.select(run.alias("run"), folder.alias("folder"), "year", "avg_temp")
+    parent = F.regexp_extract(F.col("folder"), r"^(.*/)[^/]+/$", 1)
+    sided = rows.withColumn("side", _side_of(F.col("folder"), parent))
+    return _history(sided.where(F.col("side").isNotNull()),
+                    sided.select("run").distinct(), tolerance, threshold)
 
 
 def series_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,10 +406,9 @@ def series_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     last run holding it.  One grouped aggregate over the parsed listing.
     """
     rows = st.all_series(_listing(spark, tables_dir)).withColumn("run", run_prefix("folder"))
-    side = (F.when(F.col("folder") == F.concat("run", F.lit(STATION_DIR)), F.lit("stations"))
-            .when(F.col("folder") == F.concat("run", F.lit(YEAR_DIR)), F.lit("years")))
     return (
-        rows.withColumn("side", side).where(F.col("side").isNotNull())
+        rows.withColumn("side", _side_of(F.col("folder"), F.col("run")))
+        .where(F.col("side").isNotNull())
         .groupBy("side", "year")
         .agg(F.count_distinct("run").alias("n_runs"),
              F.min("avg_temp").alias("min_avg"), F.max("avg_temp").alias("max_avg"),
