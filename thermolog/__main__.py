@@ -1,6 +1,7 @@
-"""Command line: ``spark-submit -m thermolog <job> ...`` or ``python -m thermolog``.
+"""Command line: ``python -m thermolog <job> ...``, or on a cluster
+``spark-submit --py-files thermolog.zip thermolog/__main__.py <job> ...``.
 
-Every job runs on the session that ``spark-submit`` configures.  A job whose
+Every job runs on the session that is configured for it.  A job whose
 verdict fails exits with status 1 after its outputs are written, so a
 scheduler sees the failure.
 """
