@@ -86,3 +86,17 @@ def test_snapshot_retention_keeps_only_this_runs_newest(spark, scratch):
     kept = sorted(n for n in os.listdir(out) if n.startswith("batch="))
     assert len(kept) == 2
     assert _snapshot(spark, out) == _batch(spark, FIRST, obs.LENIENT)
+
+
+def test_rejection_summary_stream_counts_each_dropped_line_once(spark, scratch):
+    y_land, s_land = f"{scratch}/y", f"{scratch}/s"
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    _lines(spark, FIRST, 0).coalesce(1).write.parquet(y_land)
+    _lines(spark, FIRST, 0).coalesce(1).write.parquet(s_land)
+    streams.start_rejection_summary(spark, y_land, s_land, out, ckpt).awaitTermination()
+    _lines(spark, SECOND, 100).coalesce(1).write.mode("append").parquet(y_land)
+    streams.start_rejection_summary(spark, y_land, s_land, out, ckpt).awaitTermination()
+    got = {(r["source"], r["reason"]): r["n_lines"]
+           for r in streams.latest_snapshot(spark, out).collect()}
+    # By-station: the four-field line fails the strict rule; by-year: the header.
+    assert got == {("station_file_lines", "quality"): 1, ("year_file_lines", "year"): 1}

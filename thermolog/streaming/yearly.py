@@ -145,3 +145,33 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     snaps = spark.read.parquet(out)
     latest = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == F.lit(latest)).drop("batch")
+
+
+def _identity(batch: DataFrame) -> DataFrame:
+    return batch
+
+
+def start_rejection_summary(spark: SparkSession, year_landing: str, station_landing: str,
+                            out: str, checkpoint: str,
+                            max_files_per_trigger: int | None = 1,
+                            available_now: bool = True,
+                            keep_snapshots: int | None = None) -> StreamingQuery:
+    """Keep the count of dropped lines per feed and reason current.
+
+    The by-year feed is judged by the lenient rule and the by-station feed by
+    the strict rule; the state is one row per feed and reason (at most ten).
+    """
+    frames = []
+    for name, landing, rule in (("year_file_lines", year_landing, obs.LENIENT),
+                                ("station_file_lines", station_landing, obs.STRICT)):
+        lines = landed_lines(spark, landing, max_files_per_trigger).select("line")
+        frames.append(obs.rejection_reason(lines, rule)
+                      .where(F.col("reason").isNotNull())
+                      .select(F.lit(name).alias("source"), "reason"))
+    counts = frames[0].unionByName(frames[1]).groupBy("source", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"))
+    writer = (counts.writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(_snapshot_writer(out, _identity, keep_snapshots)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
