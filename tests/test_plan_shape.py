@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from thermolog.operators import observations as obs
-from thermolog.plans import quality, stored, yearly
+from thermolog.plans import audit, quality, stored, yearly
 from thermolog.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -52,3 +54,20 @@ def test_run_history_is_one_plan_over_the_listing(spark, data_root):
     plan = plan_text(stored.run_history(spark, str(data_root / "sf0.01")))
     assert not any(n in plan for n in PYTHON_NODES)
     assert plan.count("FileScan parquet") <= 3
+
+
+@pytest.mark.parametrize("plan, exchanges", [
+    (audit.conflicting_readings, 1),
+    (audit.late_lines_by_year, 1),
+    (audit.station_coverage_by_year, 2),
+    (audit.station_share_by_year, 2),
+    (quality.rejection_summary, 1),
+    (yearly.yearly_reading_counts, 1),
+    (yearly.rule_effect_by_year, 1),
+    (yearly.yearly_mean_by_element, 1),
+], ids=lambda p: getattr(p, "__name__", str(p)))
+def test_exchange_counts(spark, data_root, plan, exchanges):
+    text = plan_text(plan(spark, str(data_root / "sf0.01")))
+    assert text.count("Exchange hashpartitioning") == exchanges
+    assert "partial_" in text
+    assert not any(n in text for n in PYTHON_NODES)
