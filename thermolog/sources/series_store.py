@@ -106,9 +106,23 @@ def require_headers(listing: DataFrame, folder: str) -> None:
 
 
 def read_listing_series(listing: DataFrame, folder: str) -> DataFrame:
-    """One folder's series, failing when it is missing or a header is wrong."""
-    require_folder(listing, folder)
-    require_headers(listing, folder)
+    """One folder's series, failing when it is missing or a header is wrong.
+
+    Both checks come from one small query: the part files of the folder,
+    each with the count of first lines other than the header (a folder holds
+    a handful of part files).
+    """
+    one = part_lines(listing.where(F.col("folder") == F.lit(folder)))
+    files = (one.groupBy("file_name")
+             .agg(F.count_if((F.col("line_no") == 1) & (F.col("line") != F.lit(HEADER)))
+                  .alias("n_bad"))
+             .collect())
+    if not files:
+        raise MissingSeriesError(f"no part-*.csv file in series folder {folder!r}")
+    bad = sorted(r["file_name"] for r in files if r["n_bad"])
+    if bad:
+        raise BadHeaderError(
+            f"part files without header {HEADER!r} in {folder!r}: {', '.join(bad[:5])}")
     return listing_series(listing, folder)
 
 
