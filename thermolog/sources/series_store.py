@@ -91,20 +91,6 @@ def require_folders(listing: DataFrame, folders: Sequence[str]) -> None:
         raise MissingSeriesError(f"no part-*.csv file in series folders {missing}")
 
 
-def bad_header_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Part files of a folder whose first line is not the expected header."""
-    first = part_lines(listing.where(F.col("folder") == F.lit(folder))).where(
-        F.col("line_no") == 1)
-    return first.where(F.col("line") != F.lit(HEADER)).select("file_name", "line")
-
-
-def require_headers(listing: DataFrame, folder: str) -> None:
-    bad = bad_header_files(listing, folder).limit(5).collect()
-    if bad:
-        names = ", ".join(r["file_name"] for r in bad)
-        raise BadHeaderError(f"part files without header {HEADER!r} in {folder!r}: {names}")
-
-
 def read_listing_series(listing: DataFrame, folder: str) -> DataFrame:
     """One folder's series, failing when it is missing or a header is wrong.
 
