@@ -54,3 +54,20 @@ def test_checks_fail_on_missing_folder_or_no_common_year(spark, tables_dir):
     status = {r["folder"]: (r["found"], r["n_rows"]) for r in stored.load_sources(
         spark, tables_dir, ["runs/2030-02-01/" + S, "runs/2030-01-01/" + S]).collect()}
     assert status == {"runs/2030-02-01/" + S: (False, None), "runs/2030-01-01/" + S: (True, 3)}
+
+
+def test_spot_check_skips_missing_folders_and_bad_headers(spark, tables_dir, scratch):
+    # A by-station folder whose part file starts with a data line: unreadable.
+    bad_dir = f"{scratch}/bad"
+    rows = [("runs/2030-04-01/" + S, "part-00000-b.csv", 1, "1950,1.0")]
+    spark.createDataFrame([(i, *r, None) for i, r in enumerate(rows)],
+                          "entry_id BIGINT, folder STRING, file_name STRING, line_no INT, "
+                          "line STRING, written_at TIMESTAMP").unionByName(
+        spark.read.parquet(f"{tables_dir}/series_files.parquet")).write.parquet(
+        f"{bad_dir}/series_files.parquet")
+    out = f"{scratch}/report.csv"
+    got = stored.spot_check_report(
+        spark, bad_dir, folders=["runs/2030-04-01/" + S, "runs/2030-02-01/" + S,
+                                 "runs/2030-01-01/" + Y], years=(2000, 2002), out=out)
+    assert sorted((r["year"], r["origin"]) for r in got.collect()) == [
+        (2000, "runs/2030-01-01/" + Y), (2002, "runs/2030-01-01/" + Y)]

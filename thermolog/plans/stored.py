@@ -160,13 +160,22 @@ def spot_check_report(spark: SparkSession, tables_dir: str,
                       out: str | None = None) -> DataFrame:
     """Chosen years of every readable series, written as one CSV at ``out``.
 
-    Missing folders are skipped.  Nothing is written when no folder is
+    Missing folders, and folders with a part file whose header is wrong, are
+    skipped.  Nothing is written when no folder is
     readable; only the header when no listed year occurs.  Returns the rows
     read back from the file (none when nothing was written).
     """
     listing = _listing(spark, tables_dir)
-    status = st.load_sources(spark, listing, folders, on_missing=st.SKIP).collect()
-    readable = [r["folder"] for r in status if r["found"]]
+    status = st.folder_status(spark, listing, folders).orderBy("pos").collect()
+    readable = []
+    for r in status:
+        if not r["found"]:
+            log.warning("series folder %s is missing; skipped", r["folder"])
+        elif r["n_bad_headers"]:
+            log.warning("series folder %s has part files without the header; skipped",
+                        r["folder"])
+        else:
+            readable.append(r["folder"])
     if not readable:
         log.warning("no readable series folder; no report written")
         return spark.createDataFrame([], "year INT, origin STRING, result DOUBLE")

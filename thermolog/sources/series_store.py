@@ -114,20 +114,24 @@ def read_listing_series(listing: DataFrame, folder: str) -> DataFrame:
 
 def folder_status(spark: SparkSession, listing: DataFrame,
                   folders: Sequence[str]) -> DataFrame:
-    """One row per listed folder: ``folder``, ``found`` and ``n_rows`` (data
-    lines over its part files, NULL when missing), in one aggregate."""
+    """One row per listed folder: ``folder``, ``found``, ``n_rows`` (data
+    lines over its part files, NULL when missing) and ``n_bad_headers`` (part
+    files whose first line is not the header), in one aggregate."""
     listed = spark.createDataFrame(
         [(i, f) for i, f in enumerate(folders)], "pos INT, folder STRING")
+    first_bad = (F.col("line_no") == 1) & (F.col("line") != F.lit(HEADER))
     counts = (
         part_lines(listing.where(F.col("folder").isin(*set(folders))))
         .groupBy("folder")
         .agg(F.count_if(F.col("line").isNotNull() & (F.col("line") != F.lit(HEADER)))
-             .alias("n_rows"))
+             .alias("n_rows"),
+             F.count_if(first_bad).alias("n_bad_headers"))
     )
     return (
         listed.join(counts, "folder", "left")
         .select("pos", "folder", F.col("n_rows").isNotNull().alias("found"),
-                F.col("n_rows").cast("bigint").alias("n_rows"))
+                F.col("n_rows").cast("bigint").alias("n_rows"),
+                F.coalesce("n_bad_headers", F.lit(0)).alias("n_bad_headers"))
     )
 
 
@@ -141,7 +145,7 @@ def load_sources(spark: SparkSession, listing: DataFrame, folders: Sequence[str]
     """
     if on_missing not in (RAISE, SKIP):
         raise ValueError(f"on_missing must be {RAISE!r} or {SKIP!r}")
-    status = folder_status(spark, listing, folders).orderBy("pos").drop("pos")
+    status = folder_status(spark, listing, folders).orderBy("pos").drop("pos", "n_bad_headers")
     rows = status.collect()
     missing = [r["folder"] for r in rows if not r["found"]]
     if missing:
