@@ -94,3 +94,9 @@ def test_run_history_over_a_folder_tree(spark, scratch):
     assert got == {"runs/2030-01-01/": (2, 1, 50.0, False),
                    "runs/2030-02-01/": (0, 0, None, False)}
     assert stored.run_history_folders(spark, f"{scratch}/empty").count() == 0
+
+
+def test_reconcile_folders_command_exits_1_on_a_failed_verdict(spark, folders):
+    # 4 of the 5 common years agree: 80 %, below 90 %.
+    assert main(["reconcile-folders", *folders]) == 1
+    assert main(["run-history-folders", folders[0]]) == 0
