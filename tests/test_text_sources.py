@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from thermolog.plans import yearly
+from thermolog.plans import quality, yearly
 from thermolog.sources import sinks, text
 
 
@@ -57,3 +57,15 @@ def test_no_kept_line_fails_and_keeps_previous_output(spark, raw):
         yearly.yearly_tmax_from_year_files(spark, f"{raw}/empty/*.csv", out)
     assert sorted(os.listdir(out)) == before
     assert sinks.read_written_series(spark, out).count() == 2
+
+
+def test_quarantine_with_nothing_dropped_is_empty(spark, scratch):
+    folder = f"{scratch}/tables"
+    # Made-up landed lines that all pass both rules.
+    rows = [(1, "a.csv", "A,19500101,TMAX,100,,,7,", None)]
+    for t in ("year_file_lines", "station_file_lines"):
+        spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line STRING, "
+                                    "loaded_at TIMESTAMP_NTZ").write.parquet(
+            f"{folder}/{t}.parquet")
+    got = quality.quarantine_rejected(spark, folder, f"{scratch}/q")
+    assert got.count() == 0 and got.columns == ["source", "line_id", "reason"]

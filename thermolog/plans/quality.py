@@ -15,7 +15,8 @@ from thermolog.functions import fields as fx
 from thermolog.operators import observations as obs
 from thermolog.sources import tables
 
-QUARANTINE_SCHEMA = "source STRING, line_id BIGINT, reason STRING"
+# The quarantine as read back; ``source`` is the partition column.
+QUARANTINE_SCHEMA = "line_id BIGINT, reason STRING, source STRING"
 
 
 def judged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def quarantine_rejected(spark: SparkSession, tables_dir: str,
     out = out or session.scratch_path(spark, "quarantine")
     (rejected(spark, tables_dir)
      .write.mode("errorifexists").partitionBy("source").parquet(out))
-    return spark.read.parquet(out).select(
-        "source", F.col("line_id").cast("bigint"), "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out).select(
+        "source", "line_id", "reason")
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
