@@ -100,3 +100,8 @@ def test_rejection_summary_stream_counts_each_dropped_line_once(spark, scratch):
            for r in streams.latest_snapshot(spark, out).collect()}
     # By-station: the four-field line fails the strict rule; by-year: the header.
     assert got == {("station_file_lines", "quality"): 1, ("year_file_lines", "year"): 1}
+
+
+def test_reading_before_the_first_batch_is_a_clear_error(spark, scratch):
+    with pytest.raises(streams.NoSnapshotYet):
+        streams.latest_snapshot(spark, f"{scratch}/nothing")

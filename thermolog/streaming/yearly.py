@@ -140,8 +140,18 @@ def start_layout_comparison(spark: SparkSession, year_landing: str, station_land
     return writer.start()
 
 
+class NoSnapshotYet(FileNotFoundError):
+    """The query has not completed a micro-batch under this folder yet."""
+
+
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete result written by a running query."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or not any(
+            s.getPath().getName().startswith("batch=") for s in fs.listStatus(path)):
+        raise NoSnapshotYet(f"no result snapshot under {out} yet")
     snaps = spark.read.parquet(out)
     latest = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == F.lit(latest)).drop("batch")
