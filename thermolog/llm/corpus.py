@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermolog.session import shared_dir
@@ -37,3 +37,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage into the cluster's shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z and leave every other character as it is."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a materialised table for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one is returned as it is, so that Spark shuffles the join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, one for each id.
+
+    A NULL id counts as an id of its own.
+    """
+    chosen = docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(),
+                       F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    first = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
+    return chosen.withColumn("_nth", F.row_number().over(first)).filter("_nth = 1").drop("_nth")
