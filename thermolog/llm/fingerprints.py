@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from thermolog.llm.corpus import WORD
 
-SAMPLES = 128
+SAMPLES = 64
 #: Distinct pairs of word and count remembered by each Python worker.
 REMEMBERED = 40_000
 #: Distinct words of a text sampled together.
@@ -28,26 +28,33 @@ BLOCK = 4_096
 FIND_WORDS = re.compile(WORD).findall
 
 
-def draws(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word and sample: two gamma(2, 1) numbers, a uniform one, and an id."""
-    seeds = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words], np.uint64)
-    steps = np.arange(1, 5 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    x = seeds[:, None] + steps
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    u = (((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
-    u = u.reshape(len(words), 5, SAMPLES)
-    return -np.log(u[:, 0] * u[:, 1]), -np.log(u[:, 2] * u[:, 3]), u[:, 4], seeds
+def gamma_table(size: int = 2 ** 16) -> np.ndarray:
+    """Evenly likely values of a gamma(2, 1) number, from its distribution function."""
+    x = np.concatenate([np.geomspace(1e-4, 1, 20_000), np.linspace(1, 30, 80_000)[1:]])
+    return np.interp((np.arange(size) + 0.5) / size, 1 - (1 + x) * np.exp(-x), x).astype(np.float32)
+
+
+GAMMA = gamma_table()
+LOG_GAMMA = np.log(GAMMA)
 
 
 def samples_of(terms: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """For each weighted word: its rank in every sample, lowest first, and what a pick records."""
-    r, c, beta, seeds = draws([w for w, _ in terms])
-    weight = np.log(np.array([n for _, n in terms], np.float64))[:, None]
+    """For each weighted word: its rank in every sample, lowest first, and what a pick records.
+
+    One hash for each word and sample gives two gamma numbers and a uniform one.
+    """
+    seeds = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w, _ in terms], np.uint64)
+    x = seeds[:, None] + np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    parts = x.view(np.uint16).reshape(len(terms), SAMPLES, 4)
+    r, log_c = GAMMA[parts[..., 0]], LOG_GAMMA[parts[..., 1]]
+    beta = parts[..., 2] * np.float32(2.0 ** -16)
+    weight = np.log(np.array([n for _, n in terms], np.float32))[:, None]
     step = np.floor(weight / r + beta)
-    rank = np.log(c) - r * (step - beta) - r
-    mark = (seeds[:, None] ^ (step.astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)))
-    return rank.astype(np.float32), ((mark * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.uint16)
+    rank = log_c - r * (step - beta) - r
+    return rank, parts[..., 3] + step.astype(np.int64).astype(np.uint16) * np.uint16(40503)
 
 
 class Sampler:

@@ -1,12 +1,15 @@
 """Toxicity of texts: boosted trees over a few dense features, calibrated.
 
 The features are rates that Spark's own functions count: words of a lexicon of insults
-(also when spelt with look-alike characters or signs between letters), insults near a
-second-person word, capitals, punctuation and signs inside words.
+(also when spelt with look-alike characters or signs between letters), words whose stem
+marks toxic texts among the labelled ones, insults near a second-person word, capitals,
+punctuation and signs inside words.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +32,10 @@ SECOND_PERSON = "you your yours yourself du dein deine dich dir tu toi ton vous
 LOOK_ALIKE = ("013457$@!", "oleastsai")
 
 #: Most labelled documents that the model learns from, chosen by a hash of their id.
-MAX_LABELLED = 50_000
+MAX_LABELLED = 20_000
+#: Lengths of the word beginnings tried as stems, and the most stems that are learnt.
+STEM_CHARS = (3, 5, 7)
+MAX_STEMS = 200
 #: Rows whose id hashes to remainder 0 of this are never learnt from.
 HELD_OUT_OF = 5
 
@@ -38,7 +44,29 @@ def _rate(text: Column, pattern: str, of: Column) -> Column:
     return F.regexp_count(text, F.lit(pattern)) / F.greatest(of, F.lit(1))
 
 
-def features(text: Column) -> dict[str, Column]:
+def toxic_stems(texts: DataFrame) -> list[str]:
+    """Word beginnings far more common in toxic texts, from rows of ``text`` and ``toxic``.
+
+    A stem counts if chance would give its share of toxic texts to less than one of all
+    stems, by the large-deviation bound on a binomial share.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
+    stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(
+        *[F.left(w, F.lit(n)) for n in STEM_CHARS]))))
+    counted = checkpointed(texts.select("toxic", F.explode(stems).alias("stem")).groupBy("stem").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("t")).filter("t > 2"))
+    base = texts.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < base < 1:
+        return []
+    share = F.col("t") / F.col("n")
+    surprise = F.col("t") * F.log(share / base) + F.when(
+        share < 1, (F.col("n") - F.col("t")) * F.log((1 - share) / (1 - base))).otherwise(0)
+    least = log(counted.count() + 1) + 2
+    found = counted.withColumn("surprise", surprise).filter((share > 0.5) & (F.col("surprise") > least))
+    return [r["stem"] for r in found.orderBy(F.desc("surprise"), "stem").limit(MAX_STEMS).collect()]
+
+
+def features(text: Column, stems: list[str]) -> dict[str, Column]:
     """The dense features of a text; all are 0 for an empty one."""
     insult, you = "|".join(INSULTS), "|".join(SECOND_PERSON)
     words, chars = F.regexp_count(text, F.lit(WORD)), F.length(text)
@@ -48,7 +76,11 @@ def features(text: Column) -> dict[str, Column]:
         plain, F.lit(r"(?<!\S)[a-z$@!]++[^\sa-z][^\s]*+"), F.lit(0)), " ")
     shown = F.regexp_replace(F.translate(disguised, *LOOK_ALIKE), r"[^a-z ]", "")
     insults = F.regexp_count(plain, F.lit(rf"\b(?:{insult})\b"))
+    # Stems are letters only, so they need no quoting in a pattern.
+    marked = F.regexp_count(plain, F.lit(rf"(?<!\p{{L}})(?:{'|'.join(stems) or '(?!)'})"))
     return {
+        "any_marked": F.least(marked, F.lit(5)).cast("double"),
+        "marked_rate": marked / F.greatest(words, F.lit(1)),
         "any_insult": F.least(insults, F.lit(3)).cast("double"),
         "insult_rate": insults / F.greatest(words, F.lit(1)),
         "hidden_insult_rate": _rate(shown, rf"\b(?:{insult})\b", words),
@@ -91,11 +123,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     NULL text counts as empty, and empty texts are scored like all others.
     """
-    columns = features(text_or_empty())
-    measured = checkpointed(docs.select("doc_id", *[c.alias(name) for name, c in columns.items()]))
-    chosen = labels.filter("toxic is not null and doc_id is not null").filter(
+    chosen = checkpointed(labels.filter("toxic is not null and doc_id is not null").filter(
         bucket_of("doc_id", HELD_OUT_OF) != 0).select("doc_id", "toxic").dropDuplicates(["doc_id"]).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+        F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    # The chosen ids are at most MAX_LABELLED, so they fit every task.
+    stems = toxic_stems(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    columns = features(text_or_empty(), stems)
+    measured = checkpointed(docs.select("doc_id", *[c.alias(name) for name, c in columns.items()]))
     score = train(measured.join(chosen, "doc_id"), list(columns))
     return score(measured).select(
         "doc_id", (bucket_of("doc_id", HELD_OUT_OF) == 0).alias("held_out"),
