@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.llm.corpus import (
-    WORD, checkpointed, documents, keep_rows, lower_ascii, text_or_empty)
+    WORD, checkpointed, documents, keep_rows, lower_ascii, small_side, text_or_empty)
 from thermolog.session import scratch_path
 
 SHINGLE_WORDS = 5
@@ -112,19 +112,26 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInPandas(sign, SCHEMA)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough.
+
+    Full sets are made again from the texts, for likely pairs only.
+    """
     enough = F.pandas_udf(estimated_enough, "boolean")
 
-    def attach(pairs: DataFrame, side: str, column: str) -> DataFrame:
-        return pairs.join(sets.select(F.col("doc_id").alias(side),
+    def attach(pairs: DataFrame, side: str, column: str, table: DataFrame = sets) -> DataFrame:
+        return pairs.join(table.select(F.col("doc_id").alias(side),
                                       F.col(column).alias(f"{column}_{side}")), side)
 
     likely = checkpointed(attach(attach(pairs, "a", "registers"), "b", "registers").filter(
         enough("registers_a", "registers_b")).select("a", "b"))
+    wanted = checkpointed(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct())
+    full = signatures(docs.join(small_side(wanted, 1_000_000), "doc_id", "left_semi")).select(
+        "doc_id", "set_digest", "shingles").join(
+        sets.select("doc_id", "set_digest").join(wanted, "doc_id", "left_semi"), ["doc_id", "set_digest"], "left_semi")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
-    return checkpointed(attach(attach(likely, "a", "shingles"), "b", "shingles").filter(
+    return checkpointed(attach(attach(likely, "b", "shingles", full), "a", "shingles", full).filter(
         100 * both >= SIMILAR * union).select("a", "b"))
 
 
@@ -156,7 +163,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     without an id stays alone, with a NULL group.
     """
     path = scratch_path(docs.sparkSession, "signatures")
-    signatures(docs).write.parquet(path)
+    signatures(docs).drop("shingles").write.parquet(path)
     signed = docs.sparkSession.read.parquet(path)
     classes = checkpointed(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(
         "set_digest").agg(F.min("doc_id").alias("first_id")))
@@ -169,7 +176,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     members = checkpointed(bands.join(shared, "band"))
     links = confirmed(members.filter("doc_id != first").select(
-        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), sets)
+        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, docs)
 
     settled = members.join(components(links), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
@@ -180,7 +187,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     others = hands.select("band", "hand", F.col("doc_id").alias("b"), F.col("component").alias("other"))
     pairs = hands.join(others, ["band", "hand"]).filter("component < other").select(
         F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-    groups = components(links.union(confirmed(pairs, sets)))
+    groups = components(links.union(confirmed(pairs, sets, docs)))
 
     by_set = checkpointed(classes.withColumnRenamed("first_id", "doc_id").join(groups, "doc_id", "left").select(
         "set_digest", F.coalesce("component", "doc_id").alias("component")))
