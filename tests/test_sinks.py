@@ -73,3 +73,17 @@ def test_failed_load_is_reported_not_raised(spark):
     series = spark.createDataFrame([(2000, 1.0)], "year INT, avg_temp DOUBLE")
     status = sinks.publish({"from_stations": series, "from_years": series}, target).collect()
     assert [tuple(r) for r in status] == [("from_stations", None), ("from_years", None)]
+
+
+def test_publishing_from_a_missing_folder_keeps_the_live_table(spark, data_root):
+    from thermolog.plans import stored
+    from thermolog.sources.series_store import MissingSeriesError
+
+    tables = str(data_root / "sf0.001")
+    before = stored.write_serving_table(spark, tables).count()
+    with pytest.raises(MissingSeriesError):
+        stored.publish_series(spark, tables, stations_folder="runs/none/")
+    with pytest.raises(MissingSeriesError):
+        stored.write_serving_table(spark, tables, folder="runs/none/")
+    assert before > 0
+    assert spark.table("thermolog_serving.from_stations").count() == before

@@ -82,7 +82,7 @@ def test_snapshot_retention_keeps_only_this_runs_newest(spark, scratch):
     for i, (line, d) in enumerate(FIRST):
         _lines(spark, [(line, d)], 10 * i).coalesce(1).write.mode("append").parquet(landing)
     streams.start_yearly_tmax(spark, landing, out, ckpt, obs.LENIENT,
-                              keep_snapshots=2).awaitTermination()
+                              keep_snapshots=2, max_files_per_trigger=1).awaitTermination()
     kept = sorted(n for n in os.listdir(out) if n.startswith("batch="))
     assert len(kept) == 2
     assert _snapshot(spark, out) == _batch(spark, FIRST, obs.LENIENT)

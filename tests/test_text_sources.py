@@ -28,13 +28,13 @@ def raw(scratch):
 
 
 def test_scans_drop_terminators_and_a_leading_byte_order_mark(spark, raw):
-    years = text.scan_by_year(spark, f"{raw}/by_year/*.csv", min_partitions=480)
-    assert years.rdd.getNumPartitions() >= 480
+    years = text.scan_by_year(spark, f"{raw}/by_year/*.csv")
+    assert "Exchange" not in years._jdf.queryExecution().toString()
     got = sorted((r["file_name"], r["line"]) for r in years.collect())
     assert got == [("1950.csv", ""), ("1950.csv", "A,19500101,TMAX,100,,,7,"),
                    ("1950.csv", "A,19500102,TMAX,200"), ("1951.csv", "A,19510101,TMAX,50,,,7,")]
-    stations = text.scan_by_station(spark, f"{raw}/by_station/*.csv", max_partitions=480)
-    assert stations.rdd.getNumPartitions() <= 480
+    stations = text.scan_by_station(spark, f"{raw}/by_station/*.csv")
+    assert "Coalesce" not in stations._jdf.queryExecution().toString()
     lines = [r["line"] for r in stations.collect()]
     assert all(not line.endswith("\r") for line in lines) and len(lines) == 3
 

@@ -37,13 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     y = sub.add_parser("yearly-from-year-files", help="yearly mean TMAX of the by-year files")
     y.add_argument("input", help="glob of the by-year text files")
     y.add_argument("out", help="output folder (replaced)")
-    y.add_argument("--min-partitions", type=int, default=None)
 
     s = sub.add_parser("yearly-from-station-files",
                        help="yearly mean TMAX of the by-station files")
     s.add_argument("input", help="glob of the by-station text files")
     s.add_argument("out", help="output folder (replaced)")
-    s.add_argument("--max-partitions", type=int, default=None)
 
     for name, helptext in (("reconcile", "reconcile two stored series and publish them"),
                            ("refresh", "recompute, store, reconcile, publish, spot-check"),
@@ -103,11 +101,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"thermolog {args.job}").getOrCreate()
     try:
         if args.job == "yearly-from-year-files":
-            yearly.yearly_tmax_from_year_files(spark, args.input, args.out,
-                                               args.min_partitions).show(500)
+            yearly.yearly_tmax_from_year_files(spark, args.input, args.out).show(500)
         elif args.job == "yearly-from-station-files":
-            yearly.yearly_tmax_from_station_files(spark, args.input, args.out,
-                                                  args.max_partitions).show(500)
+            yearly.yearly_tmax_from_station_files(spark, args.input, args.out).show(500)
         elif args.job == "reconcile":
             stored.reconcile_and_publish(spark, args.tables, args.stations_folder,
                                          args.years_folder, _target(args)).show(

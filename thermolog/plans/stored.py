@@ -456,6 +456,7 @@ def write_serving_table(spark: SparkSession, tables_dir: str,
                         table: str = SERVING_STATIONS) -> DataFrame:
     """Replace one serving table with a series and read the table back."""
     target = target or default_target(spark)
+    st.require_folders(_listing(spark, tables_dir), [folder])
     sinks.write_table(_series(spark, tables_dir, folder), target, table)
     return sinks.read_table_back(spark, target, table).select("year", "avg_temp")
 
@@ -469,6 +470,7 @@ def publish_series(spark: SparkSession, tables_dir: str,
     are reported, not raised.
     """
     target = target or default_target(spark)
+    st.require_folders(_listing(spark, tables_dir), [stations_folder, years_folder])
     return sinks.publish({
         SERVING_STATIONS: _series(spark, tables_dir, stations_folder),
         SERVING_YEARS: _series(spark, tables_dir, years_folder),

@@ -143,25 +143,18 @@ def store_series(series: DataFrame, out: str) -> DataFrame:
     return small
 
 
-def yearly_tmax_from_year_files(spark: SparkSession, path: str, out: str,
-                                min_partitions: int | None = None) -> DataFrame:
+def yearly_tmax_from_year_files(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Read every by-year file as text, store the lenient yearly series at
-    ``out`` and return the stored rows in year order.
-
-    ``min_partitions`` spreads a small feed over more tasks (see
-    :func:`thermolog.sources.text.scan_by_year`); a full archive already
-    splits into far more partitions than any such floor.
-    """
-    lines = text.scan_by_year(spark, path, min_partitions)
+    ``out`` and return the stored rows in year order."""
+    lines = text.scan_by_year(spark, path)
     store_series(lenient_series(lines), out)
     return sinks.read_written_series(spark, out).orderBy("year")
 
 
-def yearly_tmax_from_station_files(spark: SparkSession, path: str, out: str,
-                                   max_partitions: int | None = None) -> DataFrame:
+def yearly_tmax_from_station_files(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Read every by-station file as text, store the strict yearly series at
     ``out`` and return the stored rows in year order."""
-    lines = text.scan_by_station(spark, path, max_partitions)
+    lines = text.scan_by_station(spark, path)
     store_series(strict_series(lines), out)
     return sinks.read_written_series(spark, out).orderBy("year")
 

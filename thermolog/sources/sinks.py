@@ -168,8 +168,8 @@ def publish(named_series: dict[str, DataFrame], target) -> DataFrame:
     spark = next(iter(named_series.values())).sparkSession
     status = []
     for table, series in named_series.items():
+        n = series.count()  # a failed read is raised, before any table is dropped
         try:
-            n = series.count()
             write_table(series, target, table)
             status.append((table, n))
         except Exception as e:  # a failed load is reported, not raised

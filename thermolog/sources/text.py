@@ -19,28 +19,11 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def scan_by_year(spark: SparkSession, path: str, min_partitions: int | None = 480) -> DataFrame:
-    """Read the by-year files, asking for at least ``min_partitions`` partitions.
-
-    At scale the 128 MB split size yields far more partitions than that and
-    nothing happens; for a small feed the lines are spread round-robin so the
-    parsing still runs on that many tasks.
-    """
-    lines = scan_lines(spark, path)
-    if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
-        lines = lines.repartition(min_partitions)
-    return lines
-
-
-def scan_by_station(spark: SparkSession, path: str, max_partitions: int | None = None) -> DataFrame:
-    """Read the by-station files, optionally merged into at most
-    ``max_partitions`` partitions without a shuffle.
-
-    Spark already packs small files into splits, so no merge is the default:
-    a fixed cap such as 480 would put hundreds of gigabytes into each task of
-    a full-archive scan.
-    """
-    lines = scan_lines(spark, path)
-    if max_partitions:
-        lines = lines.coalesce(max_partitions)
-    return lines
+def scan_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """Read the by-year files; ``spark.sql.files.minPartitionNum`` asks for more splits."""
+    return scan_lines(spark, path)
+
+
+def scan_by_station(spark: SparkSession, path: str) -> DataFrame:
+    """Read the by-station files; Spark packs small ones into common splits."""
+    return scan_lines(spark, path)

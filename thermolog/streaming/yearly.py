@@ -59,7 +59,7 @@ def _snapshot_writer(out: str, finish, keep_snapshots: int | None = None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{out}/batch={batch_id}"
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(path)
+        finish(batch).repartition(1).write.mode("overwrite").parquet(path)
         if path not in written:
             written.append(path)
         while keep_snapshots and len(written) > keep_snapshots:
@@ -77,7 +77,7 @@ def _yearly_finish(batch: DataFrame) -> DataFrame:
 
 
 def start_yearly_tmax(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      rule: str, max_files_per_trigger: int | None = 1,
+                      rule: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True,
                       keep_snapshots: int | None = None) -> StreamingQuery:
     """Start the running yearly mean of one landed feed under ``rule``.
@@ -110,7 +110,7 @@ def _sides_finish(tolerance: float):
 
 def start_layout_comparison(spark: SparkSession, year_landing: str, station_landing: str,
                             out: str, checkpoint: str, tolerance: float = 0.05,
-                            max_files_per_trigger: int | None = 1,
+                            max_files_per_trigger: int | None = None,
                             available_now: bool = True,
                             keep_snapshots: int | None = None) -> StreamingQuery:
     """Keep the per-year comparison of both layouts current.
@@ -163,7 +163,7 @@ def _identity(batch: DataFrame) -> DataFrame:
 
 def start_rejection_summary(spark: SparkSession, year_landing: str, station_landing: str,
                             out: str, checkpoint: str,
-                            max_files_per_trigger: int | None = 1,
+                            max_files_per_trigger: int | None = None,
                             available_now: bool = True,
                             keep_snapshots: int | None = None) -> StreamingQuery:
     """Keep the count of dropped lines per feed and reason current.
