@@ -1,6 +1,6 @@
 """Toxicity of texts: boosted trees over a few dense features, calibrated.
 
-The features are rates that Spark's own functions count: words of a lexicon of insults
+The features are rates of words and signs: words of a lexicon of insults
 (also when spelt with look-alike characters or signs between letters), words whose stem
 marks toxic texts among the labelled ones, insults near a second-person word, capitals,
 punctuation and signs inside words.
@@ -8,16 +8,20 @@ punctuation and signs inside words.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
 from math import log
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolog.llm.corpus import WORD, bucket_of, checkpointed, documents, text_or_empty
+from thermolog.llm.corpus import bucket_of, checkpointed, documents, stored, text_or_empty
 from thermolog.sources.tables import read_table
 
 #: Common English insults and terms of contempt.
@@ -39,9 +43,15 @@ MAX_STEMS = 200
 #: Rows whose id hashes to remainder 0 of this are never learnt from.
 HELD_OUT_OF = 5
 
-
-def _rate(text: Column, pattern: str, of: Column) -> Column:
-    return F.regexp_count(text, F.lit(pattern)) / F.greatest(of, F.lit(1))
+#: Distinct words remembered by each Python worker, and those counted together.
+REMEMBERED, BLOCK = 100_000, 20_000
+#: Longer words are counted in pieces of this length.
+LONGEST_WORD = 64
+#: An insult is aimed at someone if it is among so many words after a second person.
+AIMED_WITHIN = 5
+NOT_LETTERS = re.compile("[^a-z]+")
+SIGNS = re.compile(r"[!-/:-@\[-`{-~]").findall
+OBFUSCATED = re.compile(r"(?<=[^\W\d_])[*$@#0-9]+(?=[^\W\d_])").findall
 
 
 def toxic_stems(texts: DataFrame) -> list[str]:
@@ -66,44 +76,86 @@ def toxic_stems(texts: DataFrame) -> list[str]:
     return [r["stem"] for r in found.orderBy(F.desc("surprise"), "stem").limit(MAX_STEMS).collect()]
 
 
-def features(text: Column, stems: list[str]) -> dict[str, Column]:
-    """The dense features of a text; all are 0 for an empty one."""
-    insult, you = "|".join(INSULTS), "|".join(SECOND_PERSON)
-    words, chars = F.regexp_count(text, F.lit(WORD)), F.length(text)
-    plain = F.lower(text)
-    # Only words with a sign or digit between letters can hide an insult.
-    disguised = F.array_join(F.regexp_extract_all(
-        plain, F.lit(r"(?<!\S)[a-z$@!]++[^\sa-z][^\s]*+"), F.lit(0)), " ")
-    shown = F.regexp_replace(F.translate(disguised, *LOOK_ALIKE), r"[^a-z ]", "")
-    insults = F.regexp_count(plain, F.lit(rf"\b(?:{insult})\b"))
-    # Stems are letters only, so they need no quoting in a pattern.
-    marked = F.regexp_count(plain, F.lit(rf"(?<!\p{{L}})(?:{'|'.join(stems) or '(?!)'})"))
-    return {
-        "any_marked": F.least(marked, F.lit(5)).cast("double"),
-        "marked_rate": marked / F.greatest(words, F.lit(1)),
-        "any_insult": F.least(insults, F.lit(3)).cast("double"),
-        "insult_rate": insults / F.greatest(words, F.lit(1)),
-        "hidden_insult_rate": _rate(shown, rf"\b(?:{insult})\b", words),
-        "aimed_rate": _rate(plain, rf"\b(?:{you})\b(?:\W+\w+){{0,4}}?\W+(?:{insult})\b", words),
-        "second_person_rate": _rate(plain, rf"\b(?:{you})\b", words),
-        "capital_rate": _rate(text, r"\p{Lu}", chars),
-        "shout_rate": _rate(text, r"[!?]", chars),
-        "punctuation_rate": _rate(text, r"\p{Punct}", chars),
-        "obfuscation_rate": _rate(text, r"(?<=\p{L})[*$@#0-9]+(?=\p{L})", words),
-    }
-
-
-def train(measured: DataFrame, names: list[str]):
-    """A function that adds ``score`` to rows with features; rows need ``toxic`` here.
+class Measurer:
+    """Dense features of texts, from counts that are remembered for each distinct word."""
+
+    def __init__(self, stems: list[str]) -> None:
+        self.insult = re.compile(rf"\b(?:{'|'.join(INSULTS)})\b").findall
+        self.you = re.compile(rf"\b(?:{'|'.join(SECOND_PERSON)})\b").findall
+        # Stems are letters only, so they need no quoting in a pattern.
+        self.marked = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(stems) or '(?!)'})").findall
+        self.plain = str.maketrans(*LOOK_ALIKE)
+        self.known: dict[str, int] = {}
+        self.counts = np.zeros((REMEMBERED, 8), np.float32)
+
+    def count(self, word: str) -> tuple[int, ...]:
+        """Marked stems, insults, hidden insults, second persons, capitals, shouts, signs, obfuscations."""
+        lower = word.lower()
+        hidden = not lower.isalpha() and NOT_LETTERS.sub("", lower.translate(self.plain)) in INSULTS
+        return (len(self.marked(lower)), len(self.insult(lower)), hidden, len(self.you(lower)),
+                sum(map(str.isupper, word)), word.count("!") + word.count("?"), len(SIGNS(word)),
+                len(OBFUSCATED(word)))
+
+    def rows_of(self, words: list[str]) -> list[int]:
+        """Rows of ``counts`` for at most BLOCK words."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = words
+        for w in new:
+            row = self.known.setdefault(w, len(self.known))
+            self.counts[row] = self.count(w)
+        return [self.known[w] for w in words]
+
+    def aimed(self, words: list[str]) -> int:
+        """Insults among the five words that follow a second person."""
+        found, last = 0, -AIMED_WITHIN - 1
+        for i, word in enumerate(words):
+            lower = word.lower()
+            if i - last <= AIMED_WITHIN and self.insult(lower):
+                found += 1
+            if self.you(lower):
+                last = i
+        return found
+
+    def measure(self, text: str) -> list[float]:
+        """The features of a text; all are 0 for one without words."""
+        words = text.split()
+        if len(text) > LONGEST_WORD and max(map(len, words), default=0) > LONGEST_WORD:
+            words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+        times = Counter(words)
+        distinct = list(times)
+        total = np.zeros(8)
+        for at in range(0, len(distinct), BLOCK):
+            block = distinct[at:at + BLOCK]
+            total += np.array([times[w] for w in block], np.float64) @ self.counts[self.rows_of(block)]
+        marked, insults, hidden, you, capitals, shouts, signs, obfuscated = total.tolist()
+        n, chars = max(len(words), 1), max(len(text), 1)
+        aimed = self.aimed(words) if insults and you else 0
+        return [min(marked, 5.0), marked / n, min(insults, 3.0), insults / n, hidden / n, aimed / n, you / n,
+                capitals / chars, shouts / chars, signs / chars, obfuscated / n]
+
+
+def measures(text: Column, stems: list[str]) -> Column:
+    """The dense features of a text column."""
+    @F.pandas_udf("array<double>")
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        measurer = Measurer(stems)
+        for texts in batches:
+            yield pd.Series([measurer.measure(t) for t in texts], dtype=object)
+
+    return measure(text)
+
+
+def train(measured: DataFrame):
+    """A function that adds ``score`` to rows with ``features``; rows need ``toxic`` here.
 
     Trees learn from three quarters of the rows, and isotonic regression turns their
     margins into chances on the last quarter.  Where either part lacks one of the
     labels, every score is the share of label 1, or 0 without any rows.
     """
     part = (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("calibrates")
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    rows = assembler.transform(measured.withColumn("label", F.col("toxic").cast("double"))).select(
-        "features", "label", part).coalesce(2).cache()
+    rows = measured.select("features", F.col("toxic").cast("double").alias("label"), part).coalesce(2).cache()
     ones, n, kinds = rows.agg(F.sum("label"), F.count("*"), F.count_distinct("calibrates", "label")).first()
     if kinds < 4:
         return lambda df: df.withColumn("score", F.lit((ones or 0.0) / max(n, 1)))
@@ -115,7 +167,7 @@ def train(measured: DataFrame, names: list[str]):
     isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(
         margins(rows.filter("calibrates")).select("margin", "label"))
     rows.unpersist()
-    return lambda df: isotonic.transform(margins(assembler.transform(df)))
+    return lambda df: isotonic.transform(margins(df))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -128,9 +180,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     # The chosen ids are at most MAX_LABELLED, so they fit every task.
     stems = toxic_stems(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    columns = features(text_or_empty(), stems)
-    measured = checkpointed(docs.select("doc_id", *[c.alias(name) for name, c in columns.items()]))
-    score = train(measured.join(chosen, "doc_id"), list(columns))
+    measured = stored(docs.select("doc_id", measures(text_or_empty(), stems).alias("measures")), "toxicity-measures")
+    measured = measured.select("doc_id", array_to_vector("measures").alias("features"))
+    score = train(measured.join(F.broadcast(chosen), "doc_id"))
     return score(measured).select(
         "doc_id", (bucket_of("doc_id", HELD_OUT_OF) == 0).alias("held_out"),
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score")).withColumn(
