@@ -6,10 +6,10 @@ bits.  Documents that agree on a band of registers become candidates; an estimat
 their likeness from all registers, corrected for chance collisions, drops most false
 ones, and the full shingle sets confirm the rest.
 
-Equal sets are joined first.  Then every document of a band is compared with the
-band's first one, which settles large groups of copies in linear time.  Documents that
-still stand apart within a band are compared with each other in small hands, dealt
-anew in each band.
+Equal sets are joined first.  Then each document is compared with the leader of most of
+its bands, which settles large groups of copies in linear time, and with those leaders
+of its other bands that are not in its group yet.  Documents that still stand apart
+within a band are compared with each other in small hands, dealt anew in each band.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.llm.corpus import (
-    WORD, checkpointed, documents, keep_rows, lower_ascii, small_side, text_or_empty)
-from thermolog.session import scratch_path
+    WORD, documents, keep_rows, lower_ascii, small_side, stored, text_or_empty)
 
 SHINGLE_WORDS = 5
 BUCKETS, BAND = 128, 4
@@ -123,23 +122,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
         return pairs.join(table.select(F.col("doc_id").alias(side),
                                       F.col(column).alias(f"{column}_{side}")), side)
 
-    likely = checkpointed(attach(attach(pairs, "a", "registers"), "b", "registers").filter(
-        enough("registers_a", "registers_b")).select("a", "b"))
-    wanted = checkpointed(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct())
+    likely = stored(attach(attach(pairs, "a", "registers"), "b", "registers").filter(
+        enough("registers_a", "registers_b")).select("a", "b"), "likely-pairs")
+    wanted = stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "likely-ids")
     full = signatures(docs.join(small_side(wanted, 1_000_000), "doc_id", "left_semi")).select(
         "doc_id", "set_digest", "shingles").join(
         sets.select("doc_id", "set_digest").join(wanted, "doc_id", "left_semi"), ["doc_id", "set_digest"], "left_semi")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
-    return checkpointed(attach(attach(likely, "b", "shingles", full), "a", "shingles", full).filter(
-        100 * both >= SIMILAR * union).select("a", "b"))
+    return stored(attach(attach(likely, "b", "shingles", full), "a", "shingles", full).filter(
+        100 * both >= SIMILAR * union).select("a", "b"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the least id it reaches, for each linked document."""
-    both = checkpointed(links.union(links.select("b", "a")).distinct())
-    labels = checkpointed(both.groupBy(F.col("a").alias("doc_id")).agg(
-        F.least(F.min("b"), F.col("a")).alias("component")))
+    both = stored(links.union(links.select("b", "a")).distinct(), "both-ways")
+    labels = stored(both.groupBy(F.col("a").alias("doc_id")).agg(
+        F.least(F.min("b"), F.col("a")).alias("component")), "components")
     while True:
         near = both.join(labels.withColumnRenamed("doc_id", "b"), "b").groupBy(
             F.col("a").alias("doc_id")).agg(F.min("component").alias("near"))
@@ -147,13 +146,35 @@ def components(links: DataFrame) -> DataFrame:
             "doc_id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         # Follow the component's own label as well, which halves long chains.
         onward = labels.select(F.col("doc_id").alias("component"), F.col("component").alias("onward"))
-        moved = checkpointed(least.join(onward, "component", "left").select(
-            "doc_id", "old", F.least("component", "onward").alias("component")))
+        moved = stored(least.join(onward, "component", "left").select(
+            "doc_id", "old", F.least("component", "onward").alias("component")), "components")
         labels = moved.select("doc_id", "component")
         if moved.filter("component < old").isEmpty():
             return labels
 
 
+def banded(sets: DataFrame) -> DataFrame:
+    """``doc_id``, ``band``, members ``n`` and ``leader`` for each band that several documents share.
+
+    The leader is the member that shares its bands with most others.  Edited copies
+    differ more from each other than from their original, which so comes to lead them.
+    """
+    bands = sets.select("doc_id", F.explode("bands").alias("band"))
+    shared = stored(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"),
+                    "shared-bands")
+    weights = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    leaders = shared.join(weights, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
+    return stored(shared.join(leaders, "band"), "band-members")
+
+
+def with_group(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Add ``group_<column>``, the component of the document in ``column``."""
+    named = groups.select(F.col("doc_id").alias(column), F.col("component").alias("_group"))
+    return rows.join(named, column, "left").withColumn(
+        f"group_{column}", F.coalesce("_group", column)).drop("_group")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row: shingles, the least ``doc_id`` of its group, and whether it is that one.
 
@@ -162,35 +183,34 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shingle.  Texts without words, NULL included, are linked with nothing.  A row
     without an id stays alone, with a NULL group.
     """
-    path = scratch_path(docs.sparkSession, "signatures")
-    signatures(docs).drop("shingles").write.parquet(path)
-    signed = docs.sparkSession.read.parquet(path)
-    classes = checkpointed(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(
-        "set_digest").agg(F.min("doc_id").alias("first_id")))
+    signed = stored(signatures(docs).drop("shingles"), "signatures")
+    classes = stored(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(
+        "set_digest").agg(F.min("doc_id").alias("first_id")), "classes")
     sets = signed.join(classes.withColumnRenamed("first_id", "doc_id"), ["set_digest", "doc_id"], "left_semi")
-    path = scratch_path(docs.sparkSession, "distinct-sets")
-    sets.dropDuplicates(["doc_id"]).write.parquet(path)
-    sets = docs.sparkSession.read.parquet(path)
-
-    bands = sets.select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    members = checkpointed(bands.join(shared, "band"))
-    links = confirmed(members.filter("doc_id != first").select(
-        F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, docs)
-
-    settled = members.join(components(links), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
+    sets = stored(sets.dropDuplicates(["doc_id"]), "distinct-sets")
+
+    members = banded(sets)
+    led = members.filter("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    # The leader of most of a document's bands settles most large groups with one pair each.
+    closest = stored(led.groupBy("b").agg(F.mode("a", True).alias("a")).select("a", "b"), "closest-pairs")
+    links = confirmed(closest, sets, docs)
+    groups = components(links)
+    other_leaders = with_group(with_group(led, groups, "a"), groups, "b").filter("group_a != group_b").select(
+        "a", "b").distinct().join(closest, ["a", "b"], "left_anti")
+    links = links.union(confirmed(other_leaders, sets, docs))
+
+    settled = with_group(members, components(links), "doc_id").withColumnRenamed("group_doc_id", "component")
     apart = settled.groupBy("band").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).filter(
         "c0 < c1").select("band")
     hand = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("n") / HAND))
-    hands = checkpointed(settled.join(apart, "band").select("band", hand.alias("hand"), "doc_id", "component"))
+    hands = stored(settled.join(apart, "band").select("band", hand.alias("hand"), "doc_id", "component"), "hands")
     others = hands.select("band", "hand", F.col("doc_id").alias("b"), F.col("component").alias("other"))
     pairs = hands.join(others, ["band", "hand"]).filter("component < other").select(
         F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
     groups = components(links.union(confirmed(pairs, sets, docs)))
 
-    by_set = checkpointed(classes.withColumnRenamed("first_id", "doc_id").join(groups, "doc_id", "left").select(
-        "set_digest", F.coalesce("component", "doc_id").alias("component")))
+    by_set = stored(classes.withColumnRenamed("first_id", "doc_id").join(groups, "doc_id", "left").select(
+        "set_digest", F.coalesce("component", "doc_id").alias("component")), "groups")
     linked = F.when(F.col("n_shingles") > 0, F.col("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce(linked, "doc_id"))
     return signed.select("doc_id", "n_shingles", "set_digest").join(by_set, "set_digest", "left").select(
