@@ -9,7 +9,8 @@ ones, and the full shingle sets confirm the rest.
 Equal sets are joined first.  Then each document is compared with the leader of most of
 its bands, which settles large groups of copies in linear time, and with those leaders
 of its other bands that are not in its group yet.  Documents that still stand apart
-within a band are compared with each other in small hands, dealt anew in each band.
+within a small band are all compared with each other.  Those of larger bands are joined
+on their rarest shingles, one of which any two similar sets must share.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.llm.corpus import (
@@ -33,8 +34,12 @@ EMPTY = 0xFFFF
 SIMILAR = 75
 #: Least estimate that goes on to the full sets: four standard errors under the threshold.
 SLACK = 4.0
-#: Documents of a band compared pairwise, on average, once its copies are joined.
-HAND = 32
+#: Most documents of a band that are all compared with each other.
+SMALL_BAND = 32
+#: Sets whose shingles are counted to tell common ones, and the most that are told apart.
+COUNTED_SETS, COMMON = 10_000, 100_000
+#: Members of one group that are paired as one row, on average.
+PACK = 500
 
 SCHEMA = ("doc_id long, n_shingles long, set_digest binary, registers binary, "
           "bands array<long>, shingles array<long>")
@@ -168,6 +173,62 @@ def banded(sets: DataFrame) -> DataFrame:
     return stored(shared.join(leaders, "band"), "band-members")
 
 
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that any similar set has one of them as its own rarest.
+
+    All sets follow one order: by the count in ``common``, which is sorted, then by hash.
+    Similar sets share at least SIMILAR % of either, so they cannot miss each other in the rest.
+    """
+    n = len(shingles) - -(-SIMILAR * len(shingles) // 100) + 1
+    at = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
+    times = np.where(common[at] == shingles, counts[at], 0) if len(common) else np.zeros(len(shingles), int)
+    return shingles[np.lexsort((shingles, times))[:n]]
+
+
+def pairs_by_rarest(crowded: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of the ``crowded`` ids that may be similar and are in different groups.
+
+    ``rest`` counts the shingles of a set from one of its rarest on.  The first shingle that
+    two similar sets share leaves enough of both for the overlap they need.
+    """
+    def shingles_of(ids: DataFrame) -> DataFrame:
+        return signatures(docs.join(small_side(ids, 1_000_000), "doc_id", "left_semi")).select("doc_id", "shingles")
+
+    counted = stored(crowded.orderBy(F.xxhash64("doc_id")).limit(COUNTED_SETS), "counted-ids")
+    common = shingles_of(counted).select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n")).filter("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).collect()
+    known = np.array(sorted(map(tuple, common)), np.int64).reshape(-1, 2)
+    order = docs.sparkSession.sparkContext.broadcast((known[:, 0].copy(), known[:, 1].copy()))
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"doc_id": b["doc_id"], "size": b["shingles"].map(len),
+                                "rarest": [rarest(np.sort(s), *order.value) for s in b["shingles"]]})
+
+    chosen = with_group(shingles_of(crowded).mapInPandas(choose, "doc_id long, size long, rarest array<long>"),
+                        groups, "doc_id").withColumnRenamed("group_doc_id", "component")
+    chosen = stored(chosen.select("doc_id", "size", "component", F.posexplode("rarest").alias("at", "shingle")).select(
+        "doc_id", "size", "component", "shingle", (F.col("size") - F.col("at")).alias("rest")), "rarest")
+    # Members of a group share most shingles, but need no comparison among themselves.
+    meeting = chosen.groupBy("shingle").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).filter(
+        "c0 < c1").select("shingle")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.coalesce("members", F.lit(1)) / PACK))
+    packs = stored(chosen.join(meeting, "shingle", "left_semi").join(sizes, "component", "left").groupBy(
+        "shingle", "component", part.alias("part")).agg(F.collect_set(F.struct("doc_id", "size", "rest")).alias("pack"), F.min("size").alias("size"),
+        F.max("rest").alias("rest")), "packs")
+
+    def enough(rest: Column, sizes: Column) -> Column:
+        return (100 + SIMILAR) * rest >= SIMILAR * sizes
+
+    x, y = packs.alias("x"), packs.alias("y")
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & enough(
+        F.least("x.rest", "y.rest"), F.col("x.size") + F.col("y.size")))
+    return met.select(F.explode("x.pack").alias("x"), F.col("y.pack").alias("pack")).select(
+        "x", F.explode("pack").alias("y")).filter(enough(F.least("x.rest", "y.rest"), F.col("x.size") + F.col("y.size"))).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def with_group(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
     """Add ``group_<column>``, the component of the document in ``column``."""
     named = groups.select(F.col("doc_id").alias(column), F.col("component").alias("_group"))
@@ -199,14 +260,18 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         "a", "b").distinct().join(closest, ["a", "b"], "left_anti")
     links = links.union(confirmed(other_leaders, sets, docs))
 
-    settled = with_group(members, components(links), "doc_id").withColumnRenamed("group_doc_id", "component")
+    groups = components(links)
+    settled = with_group(members, groups, "doc_id").withColumnRenamed("group_doc_id", "component")
     apart = settled.groupBy("band").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).filter(
         "c0 < c1").select("band")
-    hand = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("n") / HAND))
-    hands = stored(settled.join(apart, "band").select("band", hand.alias("hand"), "doc_id", "component"), "hands")
-    others = hands.select("band", "hand", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = hands.join(others, ["band", "hand"]).filter("component < other").select(
+    open_bands = stored(settled.join(apart, "band").select("band", "n", "doc_id", "component"), "open-bands")
+    small = open_bands.filter(F.col("n") <= SMALL_BAND)
+    others = small.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
+    pairs = small.join(others, "band").filter("component < other").select(
         F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+    crowded = stored(open_bands.filter(F.col("n") > SMALL_BAND).select("doc_id").distinct(), "crowded-ids")
+    if not crowded.isEmpty():
+        pairs = pairs.union(pairs_by_rarest(crowded, groups, docs)).distinct()
     groups = components(links.union(confirmed(pairs, sets, docs)))
 
     by_set = stored(classes.withColumnRenamed("first_id", "doc_id").join(groups, "doc_id", "left").select(
