@@ -1,7 +1,9 @@
 """Licence notices inside documents, by the Dice coefficient over word bigrams.
 
 Each line, each paragraph and the whole text are compared with every template whose
-length allows the wanted likeness at all.
+length allows the wanted likeness at all.  So that a notice is also found among other
+words, each template is compared with all runs of its own length that start with one of
+its bigrams, wherever lines end.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,8 @@ TEMPLATES = {
     "CC-BY": ["Licensed under CC BY 0", "Licensed under a Creative Commons Attribution 0 License"],
     "CC-BY-SA": ["Licensed under CC BY-SA 0"],
     "CC-BY-NC": ["Licensed under CC BY-NC 0"],
+    "CC-BY-NC-SA": ["Licensed under CC BY-NC-SA 0"],
+    "CC-BY-NC-ND": ["Licensed under CC BY-NC-ND 0"],
     "All rights reserved": ["All rights reserved"],
 }
 SIMILAR = 0.8
@@ -50,10 +55,14 @@ TOKEN = re.compile(r"[^\W_]+")
 VERSION = re.compile(r"\d+(?:\.\d+)*")
 
 
-def bigrams(text: str) -> Counter:
-    """Counted pairs of neighbouring words, in lower case and with versions as 0."""
+def pairs_of(text: str) -> list[tuple[str, str]]:
+    """Pairs of neighbouring words, in lower case and with versions as 0."""
     words = TOKEN.findall(VERSION.sub("0", text.lower()))
-    return Counter(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text: str) -> Counter:
+    return Counter(pairs_of(text))
 
 
 class Notices:
@@ -63,6 +72,7 @@ class Notices:
         self.similar = similar
         self.known = [(name, pairs, pairs.total()) for name, texts in templates.items()
                       for pairs in map(bigrams, texts)]
+        self.any = frozenset().union(*(pairs for _, pairs, _ in self.known))
         self.shortest = min(n for *_, n in self.known) * similar / (2 - similar)
         self.longest = max(n for *_, n in self.known) * (2 - similar) / similar
 
@@ -77,6 +87,35 @@ class Notices:
         likeness, name = max(found, default=(0.0, ""))
         return (name, likeness) if likeness >= self.similar else None
 
+    def windows(self, text: str) -> list[tuple[str, float]]:
+        """Licences whose templates are similar enough to a run of as many words.
+
+        A run that lies mostly within a more similar one is the same notice, and is left out.
+        """
+        pairs = pairs_of(text)
+        at = [i for i, pair in enumerate(pairs) if pair in self.any]
+        hits = []
+        for name, known, size in self.known if at else ():
+            own = [i for i in at if pairs[i] in known]
+            least = ceil(self.similar * size - 1e-9)
+            # A run can only match if it holds as many of the template's bigrams as it needs.
+            for first, last in zip(own, own[least - 1:]):
+                if last - first < size:
+                    common = (Counter(pairs[first:first + size]) & known).total()
+                    if common >= least:
+                        hits.append((2 * common / (size + min(size, len(pairs) - first)), first, first + size, name))
+        hits.sort(key=lambda hit: (-hit[0], hit[1] - hit[2], hit[3]))
+        kept: dict[str, float] = {}
+        taken: dict[int, str] = {}
+        for likeness, start, end, name in hits:
+            over = Counter(taken[i] for i in range(start, end) if i in taken)
+            if any(2 * n > end - start and other != name for other, n in over.items()):
+                continue
+            kept.setdefault(name, likeness)
+            for i in range(start, end):
+                taken.setdefault(i, name)
+        return list(kept.items())
+
     def scan(self, text: str) -> dict[str, float]:
         """Licences named in a text, each with its highest likeness."""
         lines = text.split("\n")
@@ -84,7 +123,7 @@ class Notices:
         if len(lines) > 1:
             passages |= {text, *re.split(r"\n\s*\n", text)}
         out: dict[str, float] = {}
-        for found in map(self.best, passages):
+        for found in [*map(self.best, passages), *self.windows(text)]:
             if found:
                 out[found[0]] = max(found[1], out.get(found[0], 0.0))
         return out
