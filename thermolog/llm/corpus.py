@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.session import scratch_path, shared_dir
@@ -62,12 +62,14 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, one for each id.
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``_row``, as ids can be missing or repeated.
 
-    A NULL id counts as an id of its own.
+    They are written once, so that the numbers stay the same whenever they are read.
     """
-    chosen = docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(),
-                       F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
-    return chosen.withColumn("_nth", F.row_number().over(first)).filter("_nth = 1").drop("_nth")
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ``numbered`` rows whose number is in ``kept``, without it."""
+    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.llm.corpus import (
-    bucket_of, checkpointed, documents, keep_rows, lower_ascii, text_or_empty)
+    bucket_of, checkpointed, documents, keep_rows, lower_ascii, numbered, text_or_empty)
 
 #: Digests in one bucket of the index, on average.
 BUCKET_DIGESTS = 5_000
@@ -96,9 +96,9 @@ def _look_up(index: pd.DataFrame, arrivals: pd.DataFrame) -> pd.DataFrame:
         "group_size": np.concatenate([counts, new["group_size"][apart]]).astype(np.int64)})
 
 
-def digests_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 of each text with A to Z in lower case."""
-    return docs.select("doc_id", F.unhex(F.sha2(lower_ascii(text_or_empty()), 256)).alias("digest"))
+def digests_of(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, other columns, and the SHA-256 of each text with A to Z in lower case."""
+    return docs.select("doc_id", *others, F.unhex(F.sha2(lower_ascii(text_or_empty()), 256)).alias("digest"))
 
 
 def _groups(digests: DataFrame, buckets: int) -> DataFrame:
@@ -139,8 +139,12 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without repeated texts, with all their columns."""
-    return keep_rows(docs, mark_duplicates(docs).filter("kept"))
+    """One document of each text, with all its columns; of rows that repeat an id and its text, the first."""
+    rows = numbered(docs)
+    winners = mark_duplicates(rows).filter("kept").select(
+        F.col("doc_id").alias("keep_id"), F.unhex("text_sha256").alias("digest")).distinct()
+    own = digests_of(rows, "_row").join(winners, "digest").filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return keep_rows(rows, own.groupBy("digest").agg(F.min("_row").alias("_row")))
 
 
 def mark_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.llm.corpus import (
-    WORD, documents, keep_rows, lower_ascii, small_side, stored, text_or_empty)
+    WORD, documents, keep_rows, lower_ascii, numbered, small_side, stored, text_or_empty)
 
 SHINGLE_WORDS = 5
 BUCKETS, BAND = 128, 4
@@ -284,8 +284,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    return keep_rows(docs, group_near_duplicates(docs).filter("kept"))
+    """The document with the least id of each group of near-duplicates, with all its columns.
+
+    Rows are told apart by number, so those that repeat an id are grouped by their own
+    texts.  Rows without an id all stay.
+    """
+    rows = numbered(docs)
+    named = rows.filter("doc_id is not null")
+    groups = group_near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
+    least = groups.withColumnRenamed("doc_id", "_row").join(named.select("_row", "doc_id"), "_row").groupBy(
+        "component_id").agg(F.min(F.struct("doc_id", "_row")).alias("least")).select("least._row")
+    return keep_rows(rows, least.union(rows.filter("doc_id is null").select("_row")))
 
 
 def group_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
