@@ -24,6 +24,8 @@ from thermolog.llm.corpus import bucket_of, checkpointed, documents, text_or_emp
 from thermolog.sources.tables import read_table
 
 TERMS, DIMENSIONS, NEIGHBOURS = 512, 24, 15
+#: Longer words, as in texts without spaces, are counted in pieces of this length.
+LONGEST_WORD = 64
 #: Most labelled documents in the vote; their vectors take 24 floats each.
 MAX_LABELLED = 4_000
 BLOCK = 256
@@ -35,7 +37,7 @@ LOWER, UPPER, DIGITS = re.compile(r"[^\W\d_A-ZÀ-ÖØ-Þ]+"), re.compile(r"[A-Z
 
 def form_of(word: str) -> int:
     """Number of the term for a word's form: runs of one kind become one character."""
-    form = DIGITS.sub("9", UPPER.sub("A", LOWER.sub("a", word[:64])))
+    form = DIGITS.sub("9", UPPER.sub("A", LOWER.sub("a", word)))
     return zlib.crc32(re.sub(r"(.)\1+", r"\1", form).encode("utf-8", "replace")) % (TERMS - 2) + 2
 
 
@@ -45,6 +47,8 @@ def term_weights(text: str, known: dict[str, int]) -> np.ndarray:
     words = text.split()
     if not words:
         return out
+    if len(text) > LONGEST_WORD and max(map(len, words)) > LONGEST_WORD:
+        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
     for word, n in Counter(words).items():
         term = known.get(word)
         if term is None:
