@@ -1,12 +1,13 @@
 """From raw documents to token ids for training, in five stages.
 
 Poor texts go first, then exact and near duplicates.  What is left is mixed to the
-weights of its sources and encoded.  Every stage reads what the one before it wrote.
+weights of its sources, encoded and decoded again.  Every stage reads what the one before it wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolog.llm import exact_dedup, near_dedup, quality_votes, source_mix, word_bpe
 from thermolog.llm.corpus import documents
@@ -35,8 +36,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document in the mix."""
-    return word_bpe.encode_documents(docs).select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Token ids of each document in the mix, and the digest of the text they decode to."""
+    return word_bpe.decode_documents(word_bpe.encode_documents(docs)).select(
+        "doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
