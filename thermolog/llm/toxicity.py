@@ -147,6 +147,12 @@ def measures(text: Column, stems: list[str]) -> Column:
     return measure(text)
 
 
+def training_rows(measured: DataFrame) -> DataFrame:
+    """Features, label and part of each row, in two partitions; only these rows move there."""
+    part = (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("calibrates")
+    return measured.select("features", F.col("toxic").cast("double").alias("label"), part).repartition(2)
+
+
 def train(measured: DataFrame):
     """A function that adds ``score`` to rows with ``features``; rows need ``toxic`` here.
 
@@ -154,8 +160,7 @@ def train(measured: DataFrame):
     margins into chances on the last quarter.  Where either part lacks one of the
     labels, every score is the share of label 1, or 0 without any rows.
     """
-    part = (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("calibrates")
-    rows = measured.select("features", F.col("toxic").cast("double").alias("label"), part).coalesce(2).cache()
+    rows = training_rows(measured).cache()
     ones, n, kinds = rows.agg(F.sum("label"), F.count("*"), F.count_distinct("calibrates", "label")).first()
     if kinds < 4:
         return lambda df: df.withColumn("score", F.lit((ones or 0.0) / max(n, 1)))
