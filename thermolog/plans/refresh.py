@@ -79,7 +79,7 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def refresh_from_files(spark: SparkSession, year_glob: str, station_glob: str, out_dir: str,
                        target=None, raise_on_fail: bool = False) -> DataFrame:
     """:func:`refresh_outputs` over the raw text files of both layouts."""
-    return refresh_outputs(text.scan_by_year(spark, year_glob, None),
+    return refresh_outputs(text.scan_by_year(spark, year_glob),
                            text.scan_by_station(spark, station_glob),
                            out_dir, target or stored.default_target(spark),
                            raise_on_fail=raise_on_fail)
