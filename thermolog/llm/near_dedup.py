@@ -41,8 +41,11 @@ COUNTED_SETS, COMMON = 10_000, 100_000
 #: Members of one group that are paired as one row, on average.
 PACK = 500
 
-SCHEMA = ("doc_id long, n_shingles long, set_digest binary, registers binary, "
-          "bands array<long>, shingles array<long>")
+#: Documents whose sets are held by a task at once.
+SLICE = 500
+
+SIGNED = "doc_id long, n_shingles long, set_digest binary, registers binary, bands array<long>"
+SETS = "doc_id long, set_digest binary, shingles array<long>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -98,22 +101,37 @@ def estimated_enough(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(likeness >= least - SLACK * np.sqrt(least * (1 - least) / used))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Shingle set, registers and band keys of each document."""
+def _of_sets(docs: DataFrame, columns, schema: str) -> DataFrame:
+    """``doc_id``, ``set_digest`` and what ``columns`` makes of each document's shingle set."""
     words = F.transform(F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(WORD), F.lit(0)),
                         lambda w: F.xxhash64(w))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(np.asarray(w)) for w in batch["words"]]
-            registers = [registers_of(s) for s in sets]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "registers": [r.tobytes() for r in registers],
-                "bands": [band_keys(r) for r in registers], "shingles": [s.view(np.int64) for s in sets]})
+            for at in range(0, len(batch), SLICE):
+                part = batch.iloc[at:at + SLICE]
+                sets = [shingle_set(np.asarray(w)) for w in part["words"]]
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].array,
+                    "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+                    **columns(sets)})
+
+    return docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInPandas(sign, schema)
+
+
+def signatures(docs: DataFrame) -> DataFrame:
+    """Size and digest of each document's shingle set, its registers and band keys."""
+    def columns(sets: list[np.ndarray]) -> dict:
+        registers = [registers_of(s) for s in sets]
+        return {"n_shingles": [len(s) for s in sets], "registers": [r.tobytes() for r in registers],
+                "bands": [band_keys(r) for r in registers]}
+
+    return _of_sets(docs, columns, SIGNED)
+
 
-    return docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInPandas(sign, SCHEMA)
+def full_sets(docs: DataFrame) -> DataFrame:
+    """The whole shingle set of each document."""
+    return _of_sets(docs, lambda sets: {"shingles": [s.view(np.int64) for s in sets]}, SETS)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -130,8 +148,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     likely = stored(attach(attach(pairs, "a", "registers"), "b", "registers").filter(
         enough("registers_a", "registers_b")).select("a", "b"), "likely-pairs")
     wanted = stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "likely-ids")
-    full = signatures(docs.join(small_side(wanted, 1_000_000), "doc_id", "left_semi")).select(
-        "doc_id", "set_digest", "shingles").join(
+    full = full_sets(docs.join(small_side(wanted, 1_000_000), "doc_id", "left_semi")).join(
         sets.select("doc_id", "set_digest").join(wanted, "doc_id", "left_semi"), ["doc_id", "set_digest"], "left_semi")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
@@ -192,7 +209,7 @@ def pairs_by_rarest(crowded: DataFrame, groups: DataFrame, docs: DataFrame) -> D
     two similar sets share leaves enough of both for the overlap they need.
     """
     def shingles_of(ids: DataFrame) -> DataFrame:
-        return signatures(docs.join(small_side(ids, 1_000_000), "doc_id", "left_semi")).select("doc_id", "shingles")
+        return full_sets(docs.join(small_side(ids, 1_000_000), "doc_id", "left_semi")).select("doc_id", "shingles")
 
     counted = stored(crowded.orderBy(F.xxhash64("doc_id")).limit(COUNTED_SETS), "counted-ids")
     common = shingles_of(counted).select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
@@ -244,7 +261,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shingle.  Texts without words, NULL included, are linked with nothing.  A row
     without an id stays alone, with a NULL group.
     """
-    signed = stored(signatures(docs).drop("shingles"), "signatures")
+    signed = stored(signatures(docs), "signatures")
     classes = stored(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(
         "set_digest").agg(F.min("doc_id").alias("first_id")), "classes")
     sets = signed.join(classes.withColumnRenamed("first_id", "doc_id"), ["set_digest", "doc_id"], "left_semi")

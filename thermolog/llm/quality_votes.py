@@ -87,24 +87,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.
 
 
 def vote(vectors: np.ndarray, sample: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Share of label 1 among the nearest neighbours, weighted by similarity."""
+    """Share of label 1 among the nearest neighbours, weighted by similarity.
+
+    A vector that is like none of the sample gets the sample's mean label.
+    """
     k = min(NEIGHBOURS, len(sample))
     out = np.empty(len(vectors))
     for at in range(0, len(vectors), BLOCK):
         cosines = vectors[at:at + BLOCK] @ sample.T
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6) ** 8
-        out[at:at + BLOCK] = (weight * labels[near]).sum(axis=1) / weight.sum(axis=1)
+        weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 0).astype(np.float64) ** 8
+        total = weight.sum(axis=1)
+        alike = total > 1e-30
+        out[at:at + BLOCK] = np.where(
+            alike, (weight * labels[near]).sum(axis=1) / np.where(alike, total, 1), labels.mean(dtype=np.float64))
     return np.clip(out, 0, 1)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``score``, the chance that a text is good.
 
-    Texts without words, NULL included, lie equally far from all neighbours and get
-    the mean label of the sample; without any labels every score is 0.5.
+    The labelled texts come from ``labelled``, which needs ``doc_id`` and ``text``, or from ``docs``.
+    A column ``score`` is replaced.
+
+    Texts without words, NULL included, and texts whose forms the sample never shows
+    get the mean label of the sample; without any labels every score is 0.5.
     """
-    weights, marks = labelled_sample(docs, labels)
+    weights, marks = labelled_sample(docs if labelled is None else labelled, labels)
     if not len(marks):
         return docs.withColumn("score", F.lit(0.5))
     scale = np.log1p(len(weights) / (1 + (weights > 0).sum(axis=0))).astype(np.float32)
@@ -125,7 +134,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score is at least one half."""
-    return score_quality(docs, labels).filter("score >= 0.5").select(docs.columns)
+    scored = score_quality(docs.select(F.struct("*").alias("row"), "text"), labels, docs)
+    return scored.filter("score >= 0.5").select("row.*")
 
 
 def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,23 +19,22 @@ import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from thermolog.llm.corpus import text_or_empty, tokenizer_file
+from thermolog.llm.corpus import documents, text_or_empty, tokenizer_file
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 #: Distinct pieces remembered by each Python worker, and the longest of them.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 LONGEST_REMEMBERED = 48
 #: Characters whose pieces are encoded together.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 500_000
 WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 #: str.split() also splits at these, which are not white space for the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -48,8 +47,28 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(rest)) for b in range(256)]
 
 
+def texts_by_id(vocab: dict[str, int], special: dict[str, int]) -> list[str]:
+    """The text of each token, special ones included."""
+    texts = [""] * (max([*vocab.values(), *special.values()]) + 1)
+    for text, i in [*vocab.items(), *special.items()]:
+        texts[i] = text
+    return texts
+
+
+def token_texts(path: str) -> list[str]:
+    """The text of each token of a tokenizer file."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    return texts_by_id(spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]})
+
+
+def decoded(packed: bytes, texts: list[str]) -> str:
+    """Tokens joined by spaces, as a tokenizer without a decoder gives them."""
+    return " ".join(map(texts.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 class WordBpe:
-    """Encoder and decoder for one tokenizer file."""
+    """Encoder for one tokenizer file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -62,12 +81,9 @@ class WordBpe:
         self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special))})").split
         self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
         self.to_characters = dict(enumerate(byte_characters()))
-        size = max([*self.vocab.values(), *self.special.values()]) + 1
-        self.text = [""] * size
-        for text, i in [*self.vocab.items(), *self.special.items()]:
-            self.text[i] = text
+        self.text = texts_by_id(self.vocab, self.special)
         self.longest = max(map(len, self.vocab))
-        self._read_merges(spec["model"]["merges"], size)
+        self._read_merges(spec["model"]["merges"], len(self.text))
         self.known: dict[str, bytes] = {}
 
     def _read_merges(self, merges: list, size: int) -> None:
@@ -219,16 +235,6 @@ class WordBpe:
         for p in [p for p in new if len(p) > LONGEST_REMEMBERED]:
             self.known.pop(p, None)
 
-    def decode(self, packed: bytes) -> str:
-        """Tokens joined by spaces, as a tokenizer without a decoder gives them."""
-        return " ".join(map(self.text.__getitem__, np.frombuffer(packed, "<u4").tolist()))
-
-
-@lru_cache(maxsize=2)
-def word_bpe(path: str) -> WordBpe:
-    """The encoder of a file, made once in each Python worker."""
-    return WordBpe(path)
-
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None,
                      column: str = "text") -> DataFrame:
@@ -241,8 +247,9 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None,
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = WordBpe(path)
         for texts in batches:
-            yield pd.Series(list(word_bpe(path).encode(texts)), dtype=object)
+            yield pd.Series(list(encoder.encode(texts)), dtype=object)
 
     return docs.withColumn("token_ids", encode(text_or_empty(column))).withColumn(
         "n_tokens", (F.length("token_ids") / 4).cast("long"))
@@ -254,20 +261,40 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        texts = token_texts(path)
         for packed in batches:
-            yield pd.Series([word_bpe(path).decode(p) for p in packed], dtype=object)
+            yield pd.Series([decoded(p, texts) for p in packed], dtype=object)
 
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text that the ids give again.
+
+    One Python step does both, so that each task holds a single encoder, which is freed
+    with the task.
+    """
+    path = tokenizer or tokenizer_file(WORD_BPE_FILE)
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = WordBpe(path)
+        for texts in batches:
+            ids = list(encoder.encode(texts))
+            yield pd.DataFrame({"token_ids": ids, "decoded": [decoded(p, encoder.text) for p in ids]}, dtype=object)
+
+    return docs.withColumn("_both", both(text_or_empty())).withColumns({
+        "token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded"),
+        "n_tokens": (F.length("_both.token_ids") / 4).cast("long")}).drop("_both")
+
+
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Per document: the number of tokens and digests of its ids and decoded text."""
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs.select("doc_id", "text"), tokenizer).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def encode_corpus(spark, tables_dir: str) -> DataFrame:
+def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document of the corpus; return the digests."""
-    from thermolog.llm.corpus import documents
     return token_digests(documents(spark, tables_dir))
