@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document in the mix, and the digest of the text they decode to."""
-    return word_bpe.decode_documents(word_bpe.encode_documents(docs)).select(
+    return word_bpe.encode_and_decode(docs).select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
