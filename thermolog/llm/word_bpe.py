@@ -31,8 +31,12 @@ from thermolog.llm.corpus import documents, text_or_empty, tokenizer_file
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 #: Distinct pieces remembered by each Python worker, and the longest of them.
-REMEMBERED = 50_000
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 48
+#: Words of up to so many characters are merged by plain search for the next pair.
+SHORT_WORD = 48
+#: Stands for a pair that never merges.
+NEVER = (1 << 62, -1)
 #: Characters whose pieces are encoded together.
 BLOCK_CHARS = 500_000
 WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -82,6 +86,11 @@ class WordBpe:
         self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
         self.to_characters = dict(enumerate(byte_characters()))
         self.text = texts_by_id(self.vocab, self.special)
+        # The longest token that starts with each run of up to three characters.
+        self.reach: dict[str, int] = {}
+        for text in self.vocab:
+            for n in (1, 2, 3):
+                self.reach[text[:n]] = max(self.reach.get(text[:n], 0), len(text))
         self.longest = max(map(len, self.vocab))
         self._read_merges(spec["model"]["merges"], len(self.text))
         self.known: dict[str, bytes] = {}
@@ -135,7 +144,7 @@ class WordBpe:
 
     def longest_match(self, word: str) -> list[int]:
         """Greedy tokens of a word given in byte characters."""
-        vocab, n, at, out = self.vocab, len(word), 0, []
+        vocab, reach, n, at, out = self.vocab, self.reach, len(word), 0, []
         whole = vocab.get(word + self.end)
         if whole is not None:
             return [whole]
@@ -143,7 +152,10 @@ class WordBpe:
             if n - at <= self.longest and (token := vocab.get(word[at:] + self.end)) is not None:
                 out.append(token)
                 break
-            end = min(n - 1, at + self.longest)
+            start = word[at:at + 3]
+            while start not in reach:
+                start = start[:-1]
+            end = min(n - 1, at + reach[start])
             while (token := vocab.get(word[at:end])) is None:
                 end -= 1
             out.append(token)
@@ -151,9 +163,11 @@ class WordBpe:
         return out
 
     def merged(self, word: str) -> list[int]:
-        """Exact byte-pair merging with a queue of due merges."""
+        """Exact byte-pair merging; long words use a queue of due merges."""
         ids = [self.vocab[c] for c in word[:-1]] + [self.vocab[word[-1] + self.end]]
         n = len(ids)
+        if n <= SHORT_WORD:
+            return self._merged_short(ids)
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         due = [(*m, i, i + 1) for i in range(n - 1) if (m := self.merge.get((ids[i], ids[i + 1])))]
         due = [(rank, i, whole, ids[i], ids[j]) for rank, whole, i, j in due]
@@ -172,6 +186,19 @@ class WordBpe:
                     heapq.heappush(due, (m[0], x, m[1], ids[x], ids[y]))
         return [t for t in ids if t >= 0]
 
+    def _merged_short(self, ids: list[int]) -> list[int]:
+        merge = self.merge.get
+        due = [merge(pair, NEVER) for pair in zip(ids, ids[1:])]
+        while due and (first := min(due)) is not NEVER:
+            i = due.index(first)
+            ids[i:i + 2] = [first[1]]
+            del due[i]
+            if i:
+                due[i - 1] = merge((ids[i - 1], ids[i]), NEVER)
+            if i < len(due):
+                due[i] = merge((ids[i], ids[i + 1]), NEVER)
+        return ids
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Tokens of words given in byte characters."""
         tokens = [self.longest_match(w) for w in words]
