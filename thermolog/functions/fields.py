@@ -81,6 +81,25 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(_only(t, _DECIMAL_CHARS), t.try_cast("double"))
 
 
+def real_date(text: Column | str) -> Column:
+    """Date of a text that is exactly ``YYYYMMDD`` and names a real day, else NULL."""
+    t = col_of(text)
+    dashed = F.concat(t.substr(1, 4), F.lit("-"), t.substr(5, 2), F.lit("-"), t.substr(7, 2))
+    return F.when((F.length(t) == 8) & _only(t, "0123456789"), dashed.try_cast("date"))
+
+
+def is_code(text: Column | str, length: int) -> Column:
+    """Whether a text has ``length`` characters, all of them A to Z or 0 to 9."""
+    t = col_of(text)
+    return (F.length(t) == length) & _only(t, "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+
+
+def strip_bom(line: Column | str) -> Column:
+    """The line without a leading byte-order mark."""
+    c = col_of(line)
+    return F.when(c.startswith("\ufeff"), c.substr(F.lit(2), F.length(c))).otherwise(c)
+
+
 def year_of(date_str: Column | str) -> Column:
     """Year from the first four characters of the date field, trimmed.
 

@@ -122,34 +122,52 @@ def serving_rows(series: DataFrame) -> DataFrame:
 
 
 def write_table(series: DataFrame, target, table: str) -> None:
-    """Drop, recreate as ``(year INT, avg_temp FLOAT)`` and fill a serving table.
+    """Replace one serving table; see :func:`replace_tables`."""
+    replace_tables({table: series}, target)
 
-    Over JDBC the rows are inserted in batches of ``batchsize``; Spark's
-    overwrite mode drops and recreates the table with the declared column
-    types.  In a catalog the table is a Parquet table under the target folder.
-    A series has one row per year, so it is written from one partition: one
-    database connection, or one file, instead of one per shuffle partition.
+
+def replace_tables(named_series: dict[str, DataFrame], target) -> None:
+    """Replace serving tables with series, as ``(year INT, avg_temp FLOAT)``.
+
+    In a catalog every table's rows are first written to a folder of their own, and only
+    when all of them are complete do the tables change over.  A failed load leaves every
+    table as it was.  The folders of replaced rows stay, since readers may still be at
+    work on them.
+
+    Over JDBC the tables are dropped, recreated and filled one after another, in batches
+    of ``batchsize``; there a failed load can leave a table incomplete.
+
+    A series has one row per year, so it is written from one partition: one database
+    connection, or one file, instead of one per shuffle partition.
     """
-    rows = serving_rows(series).coalesce(1)
     if isinstance(target, JdbcTarget):
         props = dict(target.properties)
         props.setdefault("batchsize", str(target.batchsize))
         props["createTableColumnTypes"] = "year INT, avg_temp FLOAT"
-        rows.write.jdbc(target.url, table, mode="overwrite", properties=props)
-        return
-    if isinstance(target, CatalogTarget):
-        spark = series.sparkSession
-        name = f"{target.database}.{table}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} "
-                  f"LOCATION '{target.location}'")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        location = _jvm_path(spark, f"{target.location}/{table}-{uuid.uuid4().hex[:8]}")
-        location.getFileSystem(_hadoop_conf(spark)).mkdirs(location)
-        spark.sql(f"CREATE TABLE {name} (year INT, avg_temp FLOAT) USING parquet "
-                  f"LOCATION '{location.toString()}'")
-        rows.write.insertInto(name)
+        for table, series in named_series.items():
+            serving_rows(series).coalesce(1).write.jdbc(target.url, table, mode="overwrite", properties=props)
         return
-    raise TypeError(f"unknown serving target {target!r}")
+    if not isinstance(target, CatalogTarget):
+        raise TypeError(f"unknown serving target {target!r}")
+    complete = {}
+    for table, series in named_series.items():
+        complete[table] = f"{target.location}/{table}-{uuid.uuid4().hex[:8]}"
+        serving_rows(series).coalesce(1).write.parquet(complete[table])
+    for table, folder in complete.items():
+        _show(next(iter(named_series.values())).sparkSession, target, table, folder)
+
+
+def _show(spark: SparkSession, target: CatalogTarget, table: str, folder: str) -> None:
+    """Let a catalog table show the rows of ``folder``."""
+    name = f"{target.database}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database} LOCATION '{target.location}'")
+    if spark.catalog.tableExists(name):
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in SERVING]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} (year INT, avg_temp FLOAT) USING parquet LOCATION '{folder}'")
 
 
 def read_table_back(spark: SparkSession, target, table: str) -> DataFrame:
