@@ -144,7 +144,8 @@ def judge(pieces: DataFrame) -> DataFrame:
     same, anchor = Window.partitionBy("key", "digest"), Window.partitionBy("key")
     place = F.struct(*PLACE)
     first = F.col("first") & ~F.col("settled")
-    return pieces.withColumn("first", place == F.min(place).over(same)).withColumn(
+    # Dealt by anchor once, which serves both windows.
+    return pieces.repartition("key").withColumn("first", place == F.min(place).over(same)).withColumn(
         "rivals", F.sum(first.cast("int")).over(anchor)).withColumn(
         "rivals", F.when(first, F.col("rivals")).otherwise(0)).filter("rivals != 1").drop("first", "settled")
 
@@ -222,7 +223,10 @@ def compare_rivals(rivals: DataFrame) -> DataFrame:
     def sort(batch: pd.DataFrame) -> pd.DataFrame:
         return repeated_windows(batch["piece"].tolist(), batch["n"].to_numpy(), [batch[c].to_numpy() for c in PLACE])
 
-    return rivals.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups))).groupBy("group").applyInPandas(sort, RUNS)
+    # Sorting takes long for the bytes it reads, so small partitions are not merged.
+    tasks = int(rivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rivals.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups))).repartition(tasks, "group").groupBy(
+        "group").applyInPandas(sort, RUNS)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
