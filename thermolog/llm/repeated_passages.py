@@ -20,15 +20,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolog.llm.corpus import documents, small_side, stored, text_or_empty
+from thermolog.llm.corpus import documents, stored, text_or_empty
 
 LENGTH, ANCHOR = 100, 32
 #: Window starts that are looked at together.  Their places must fit in PLACE_BITS.
-CHUNK, PLACE_BITS = 1_000_000, 20
+CHUNK, PLACE_BITS = 500_000, 20
 #: Most different pieces of one anchor that are sorted together.
 CROWDED = 1_000
 #: Bytes of the pieces that one task sorts at once, on average.
-SORTED_BYTES = 2_000_000
+SORTED_BYTES = 500_000
+#: Most spans, at 16 bytes each, that are sent to every task.
+MOST_SENT = 1_000_000
 #: Stands for a missing id, which comes after all others.
 NO_ID = 2 ** 63 - 1
 
@@ -238,7 +240,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     cut = F.transform("pieces", lambda p: F.struct(
         p.start.alias("start"), p.n.alias("n"), p.key.alias("key"), p.rivals.alias("rivals"),
         F.substring(text, (p.start + 1).cast("int"), (p.n + LENGTH - 1).cast("int")).alias("piece")))
-    rivals = stored(docs.join(small_side(stored(open_pieces, "open-pieces"), 1_000_000), ["doc", "copy"]).select(
+    rivals = stored(docs.join(open_pieces.hint("shuffle_merge"), ["doc", "copy"]).select(
         "doc", "copy", F.inline(cut)), "rival-pieces")
     windows = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), lambda i: F.substring(
         F.col("piece"), (i + 1).cast("int"), F.lit(LENGTH)))
@@ -285,7 +287,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     froms = F.concat(F.array(F.lit(0).cast("long")), removed["to"])
     tos = F.concat(removed["from"], F.array(F.octet_length("text").cast("long")))
     rest = F.zip_with(froms, tos, lambda a, b: F.hex(F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))))
-    return whole.join(small_side(found, 1_000_000), ["doc", "copy"], "left").select(
+    if (found.agg(F.sum(F.size("removed"))).first()[0] or 0) <= MOST_SENT:
+        found = F.broadcast(found)
+    return whole.join(found, ["doc", "copy"], "left").select(
         "row.*", F.coalesce(removed, F.array().cast("array<struct<from:long,to:long>>")).alias("removed"),
         F.when(removed.isNull(), text).otherwise(F.unhex(F.array_join(rest, ""))).alias("kept"))
 
