@@ -137,13 +137,20 @@ def test_licenses(spark):
     assert got[4].licenses == ["All rights reserved", "Apache"]
 
 
-@pytest.mark.parametrize("score, label, module", [
-    (toxicity.score_corpus, "toxic", toxicity), (quality_votes.score_corpus, "quality", quality_votes)])
-def test_held_out_accuracy(spark, data_root, score, label, module):
-    folder = str(data_root / "sf0.01")
+@pytest.mark.parametrize("score, label", [(toxicity.score_corpus, "toxic"), (quality_votes.score_corpus, "quality")])
+def test_held_out_texts_of_both_labels_are_told_apart(spark, data_root, score, label):
+    folder = str(data_root / "sf0.1")
     got = score(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("held_out").toPandas()
     assert got.score.between(0, 1).all()
-    assert (got.predicted == got[label]).mean() >= 0.9
+    right = (got.predicted == got[label]).groupby(got[label]).mean()
+    assert right[0] >= 0.95 and right[1] >= 0.8, right.to_dict()
+
+
+def test_an_insult_counts_wherever_it_stands_in_a_long_word():
+    # A made-up word without spaces, with the insult moved along it.
+    measurer = toxicity.Measurer([])
+    found = {tuple(measurer.measure("-" * i + "idiot" + "-" * (195 - i))) for i in range(1, 190)}
+    assert len(found) == 1 and found.pop()[2] == 1
 
 
 def test_empty_tables(spark, docs):

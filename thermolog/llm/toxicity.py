@@ -40,12 +40,14 @@ MAX_LABELLED = 20_000
 #: Lengths of the word beginnings tried as stems, and the most stems that are learnt.
 STEM_CHARS = (3, 5, 7)
 MAX_STEMS = 200
+#: Least share of toxic texts among those with a stem.
+LEAST_SHARE = 0.3
 #: Rows whose id hashes to remainder 0 of this are never learnt from.
 HELD_OUT_OF = 5
 
 #: Distinct words remembered by each Python worker, and those counted together.
 REMEMBERED, BLOCK = 100_000, 20_000
-#: Longer words are counted in pieces of this length.
+#: Longer words are read whole but not remembered, and count as one word for each such length.
 LONGEST_WORD = 64
 #: An insult is aimed at someone if it is among so many words after a second person.
 AIMED_WITHIN = 5
@@ -72,7 +74,7 @@ def toxic_stems(texts: DataFrame) -> list[str]:
     surprise = F.col("t") * F.log(share / base) + F.when(
         share < 1, (F.col("n") - F.col("t")) * F.log((1 - share) / (1 - base))).otherwise(0)
     least = log(counted.count() + 1) + 2
-    found = counted.withColumn("surprise", surprise).filter((share > 0.5) & (F.col("surprise") > least))
+    found = counted.withColumn("surprise", surprise).filter((share > LEAST_SHARE) & (F.col("surprise") > least))
     return [r["stem"] for r in found.orderBy(F.desc("surprise"), "stem").limit(MAX_STEMS).collect()]
 
 
@@ -121,16 +123,18 @@ class Measurer:
     def measure(self, text: str) -> list[float]:
         """The features of a text; all are 0 for one without words."""
         words = text.split()
-        if len(text) > LONGEST_WORD and max(map(len, words), default=0) > LONGEST_WORD:
-            words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
         times = Counter(words)
-        distinct = list(times)
-        total = np.zeros(8)
+        distinct, n, total = list(times), len(words), np.zeros(8)
+        if len(text) > LONGEST_WORD and max(map(len, distinct), default=0) > LONGEST_WORD:
+            for word in [w for w in distinct if len(w) > LONGEST_WORD]:
+                total += np.array(self.count(word), np.float64) * times[word]
+                n += times[word] * ((len(word) - 1) // LONGEST_WORD)
+            distinct = [w for w in distinct if len(w) <= LONGEST_WORD]
         for at in range(0, len(distinct), BLOCK):
             block = distinct[at:at + BLOCK]
             total += np.array([times[w] for w in block], np.float64) @ self.counts[self.rows_of(block)]
         marked, insults, hidden, you, capitals, shouts, signs, obfuscated = total.tolist()
-        n, chars = max(len(words), 1), max(len(text), 1)
+        n, chars = max(n, 1), max(len(text), 1)
         aimed = self.aimed(words) if insults and you else 0
         return [min(marked, 5.0), marked / n, min(insults, 3.0), insults / n, hidden / n, aimed / n, you / n,
                 capitals / chars, shouts / chars, signs / chars, obfuscated / n]
@@ -147,10 +151,14 @@ def measures(text: Column, stems: list[str]) -> Column:
     return measure(text)
 
 
+def calibrates() -> Column:
+    """Whether a row calibrates the scores, as a quarter do.  The others teach stems and trees."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0
+
+
 def training_rows(measured: DataFrame) -> DataFrame:
     """Features, label and part of each row, in two partitions; only these rows move there."""
-    part = (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("calibrates")
-    return measured.select("features", F.col("toxic").cast("double").alias("label"), part).repartition(2)
+    return measured.select("features", F.col("toxic").cast("double").alias("label"), calibrates().alias("calibrates")).repartition(2)
 
 
 def train(measured: DataFrame):
@@ -184,7 +192,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         bucket_of("doc_id", HELD_OUT_OF) != 0).select("doc_id", "toxic").dropDuplicates(["doc_id"]).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     # The chosen ids are at most MAX_LABELLED, so they fit every task.
-    stems = toxic_stems(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    stems = toxic_stems(docs.select("doc_id", "text").join(F.broadcast(chosen.filter(~calibrates())), "doc_id"))
     measured = stored(docs.select("doc_id", measures(text_or_empty(), stems).alias("measures")), "toxicity-measures")
     measured = measured.select("doc_id", array_to_vector("measures").alias("features"))
     score = train(measured.join(F.broadcast(chosen), "doc_id"))
