@@ -38,7 +38,7 @@ def brute_force(docs):
     return out
 
 
-@pytest.mark.parametrize("crowded", [1_000, 5])
+@pytest.mark.parametrize("crowded", [20_000, 5])
 def test_removal_equals_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(rp, "CROWDED", crowded)
     docs = made_up(crowded)

@@ -25,8 +25,8 @@ from thermolog.llm.corpus import documents, stored, text_or_empty
 LENGTH, ANCHOR = 100, 32
 #: Window starts that are looked at together.  Their places must fit in PLACE_BITS.
 CHUNK, PLACE_BITS = 500_000, 20
-#: Most different pieces of one anchor that are sorted together.
-CROWDED = 1_000
+#: Most different pieces of one anchor that are sorted together; they take about 3 MB.
+CROWDED = 20_000
 #: Bytes of the pieces that one task sorts at once, on average.
 SORTED_BYTES = 500_000
 #: Most spans, at 16 bytes each, that are sent to every task.

@@ -14,23 +14,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from thermolog.llm.corpus import documents, stored, text_or_empty, tokenizer_file
+from thermolog.llm.corpus import documents, stored, tokenizer_file
 from thermolog.llm.word_bpe import byte_characters
 
 BYTE_BPE_FILE, PIECE_BPE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Texts that are encoded and aligned together hold about this many characters.
-BLOCK_CHARS = 500_000
+BLOCK_CHARS = 250_000
 #: Token ends that are merged as one piece.
 PIECE_ENDS = 65_536
 #: Most pairs of ids whose counts are sent to every task, at 17 bytes each.
 MOST_PAIRS = 2_000_000
 
-ALIGNED = "n_a long, n_b long, n_groups long, groups string, pairs binary"
+ALIGNED = T.StructType([
+    *[T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "n_groups")],
+    T.StructField("groups", T.StringType()), T.StructField("pairs", T.BinaryType())])
 
 
 def diagonals(a: np.ndarray, b: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +98,7 @@ class Aligner:
                 all_a[k], all_b[k] = [], []
         return all_a, all_b
 
-    def align(self, texts: list[str]) -> pd.DataFrame:
+    def align(self, texts: list[str]) -> list:
         """The columns of ALIGNED for each text."""
         all_a, all_b = self.encode(texts)
         last_a, last_b = (np.cumsum([0, *map(len, ids)]) for ids in (all_a, all_b))
@@ -112,10 +117,10 @@ class Aligner:
         written[np.arange(len(b)) + before_b[np.searchsorted(at_b, np.arange(len(b)))]] = mark_b
         pairs = (a[at_a] << 32 | b[at_b]).astype("<u8")
         text_of, both = self.written.__getitem__, last_a + last_b
-        return pd.DataFrame({
-            "n_a": np.diff(last_a), "n_b": np.diff(last_b), "n_groups": np.diff(groups),
-            "groups": ["".join(map(text_of, written[i:j].tolist()))[:-1] for i, j in zip(both[:-1], both[1:])],
-            "pairs": [pairs[i:j].tobytes() for i, j in zip(groups[:-1], groups[1:])]})
+        return [
+            np.diff(last_a), np.diff(last_b), np.diff(groups),
+            ["".join(map(text_of, written[i:j].tolist()))[:-1] for i, j in zip(both[:-1], both[1:])],
+            [pairs[i:j].tobytes() for i, j in zip(groups[:-1], groups[1:])]]
 
 
 def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -128,17 +133,21 @@ def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     path_a, path_b = tokenizer_file(BYTE_BPE_FILE, folder), tokenizer_file(PIECE_BPE_FILE, folder)
 
-    @F.pandas_udf(ALIGNED)
-    def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    docs = docs.drop(*ALIGNED.names)
+    schema = T.StructType([*docs.schema, *ALIGNED])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(path_a, path_b)
-        for texts in batches:
-            block = (texts.str.len().cumsum() // BLOCK_CHARS).to_numpy()
+        added = to_arrow_schema(ALIGNED)
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            block = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
-            yield pd.concat([aligner.align(texts[i:j].tolist()) for i, j in zip(cuts[:-1], cuts[1:])])
+            for i, j in zip(cuts[:-1], cuts[1:]):
+                columns = [pa.array(c, f.type) for c, f in zip(aligner.align(texts[i:j]), added)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, j - i).columns, *columns], [*batch.schema.names, *added.names])
 
-    names = [part.split(" ")[0] for part in ALIGNED.split(", ")]
-    return docs.withColumn("_aligned", align(text_or_empty())).withColumns(
-        {name: F.col(f"_aligned.{name}") for name in names}).drop("_aligned")
+    return docs.mapInArrow(align, schema)
 
 
 def distinct_pairs(aligned: DataFrame, keys: str = "") -> DataFrame:
