@@ -68,3 +68,13 @@ def test_every_piece_size_finds_the_same_ends(step):
     a, b = (np.unique(r.integers(0, 400, n)) for n in (150, 90))
     i, j = token_alignment.common_ends(a, b, step)
     assert a[i].tolist() == b[j].tolist() == np.intersect1d(a, b).tolist()
+
+
+def test_byte_level_ids_equal_the_tokenizer_for_all_kinds_of_characters():
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    whole.encode_special_tokens = True
+    fast = token_alignment.Aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").a
+    texts = [f"a{chr(c)}b {chr(c)} 1{chr(c)}\n" for c in [*range(0xD800), *range(0xE000, 0x11000), *range(0x1F000, 0x1FB00)]]
+    found = whole.encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, found) if fast.encode_ordinary(t) != e.ids] == []

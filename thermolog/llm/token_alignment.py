@@ -9,7 +9,7 @@ A common end whose two tokens fall into neighbouring pieces is stitched afterwar
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from thermolog.llm.corpus import documents, stored, tokenizer_file
 from thermolog.llm.word_bpe import byte_characters
 
 BYTE_BPE_FILE, PIECE_BPE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: How the byte-level vocabulary splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts that are encoded and aligned together hold about this many characters.
 BLOCK_CHARS = 250_000
 #: Token ends that are merged as one piece.
@@ -72,15 +74,17 @@ class Aligner:
     """Encodes texts with both tokenizers and groups their tokens."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(path_a)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = SentencePieceProcessor(model_file=path_b)
+        with open(path_a, encoding="utf-8") as f:
+            spec = json.load(f)
         byte_of = {c: i for i, c in enumerate(byte_characters())}
-        self.bytes_a = [bytes(byte_of[c] for c in self.a.id_to_token(i)) if all(
-            c in byte_of for c in self.a.id_to_token(i)) else b"" for i in range(self.a.get_vocab_size())]
+        special = {t["content"] for t in spec["added_tokens"]}
+        vocab = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        # Ids follow the order of merges, so they serve as ranks.  Special strings are ordinary text.
+        self.a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=vocab, special_tokens={})
+        self.bytes_a = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            self.bytes_a[i] = token
+        self.b = SentencePieceProcessor(model_file=path_b)
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(
             i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.size_a, self.size_b = (np.fromiter(map(len, table), np.int64) for table in (self.bytes_a, self.bytes_b))
@@ -89,12 +93,11 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both tokenizers; none where either does not give back a space and the text."""
-        all_a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        all_a = [self.a.encode_ordinary(" " + t) for t in texts]
         all_b = self.b.encode(texts, num_threads=1)
         for k, text in enumerate(texts):
             raw = b" " + text.encode()
-            if not text or any(b"".join(map(table.__getitem__, ids[k])) != raw for table, ids in (
-                    (self.bytes_a, all_a), (self.bytes_b, all_b))):
+            if not text or self.a.decode_bytes(all_a[k]) != raw or b"".join(map(self.bytes_b.__getitem__, all_b[k])) != raw:
                 all_a[k], all_b[k] = [], []
         return all_a, all_b
 
