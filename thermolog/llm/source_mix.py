@@ -113,8 +113,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a document is taken.
 
     The document at the cut comes with its first words only, and ``n_chars`` follows.
+    Other columns pass through unchanged, whatever their names.
     """
-    keyed = _keyed(docs)
+    keyed = _keyed(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
     cuts = source_cuts(checkpointed(keyed.select("_source", "_size", "_key")))
     times = F.col("epochs") + (F.col("last_words") > 0).cast("long")
     taken = _with_cuts(keyed, cuts).filter((F.col("_size") > 0) & (times > 0)).withColumn(
@@ -124,10 +125,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     partial = (F.col("_epoch") > F.col("epochs")) & (F.col("last_words") < F.col("_size"))
     text = F.when(partial, F.substr(start, F.lit(1), F.length(start) - F.length(rest))).otherwise(
         F.col("text"))
-    mixed = taken.withColumn("text", text)
+    row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return taken.select(row.alias("row")).select("row.*")
 
 
 def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
