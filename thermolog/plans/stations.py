@@ -25,6 +25,9 @@ LEAST_BREAK = 12.0
 #: Differences below this are rounding.
 SAME = 1e-9
 BASE_YEARS = (1961, 1990)
+NORMAL_YEARS = (1991, 2020)
+#: Columns of the climate normals and the element that each one averages.
+NORMALS = {"tmax": "TMAX", "tmin": "TMIN", "prcp": "PRCP"}
 
 
 def dated_temps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,3 +199,23 @@ def seasonal_hot_days(spark: SparkSession, tables_dir: str, limits_path: str | N
     path = limits_path or session.scratch_path(spark, "seasonal-limits")
     seasonal_limits(highs).write.parquet(path)
     return count_hot_days(highs, spark.read.parquet(path))
+
+
+# --- normals ----------------------------------------------------------------------
+
+def climate_normals(spark: SparkSession, tables_dir: str, years: tuple[int, int] = NORMAL_YEARS) -> DataFrame:
+    """Mean highs and lows in °C and daily precipitation in mm, per station and calendar month.
+
+    ``n_years`` counts the years with any reading of that month.  An element without
+    readings gives NULL.  Readings are first summed per month of each year, so that a
+    busy station sends few rows.
+    """
+    kept = readings(spark, tables_dir, tables.STATION_FILE_LINES, obs.STRICT, tuple(NORMALS.values())).select(
+        F.col("station_id").alias("station"), fx.real_date("date_str").alias("day"), "element", F.col("temp").alias("value"))
+    sums = [part for name, element in NORMALS.items() for part in (
+        F.count_if(F.col("element") == element).alias(f"{name}_n"),
+        F.sum(F.when(F.col("element") == element, F.col("value"))).alias(f"{name}_sum"))]
+    months = kept.where(F.year("day").between(*years)).groupBy(
+        "station", F.month("day").alias("month"), F.year("day").alias("year")).agg(*sums)
+    return months.groupBy("station", "month").agg(F.count("*").alias("n_years"), *[
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in NORMALS])
