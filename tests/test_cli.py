@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from thermolog.__main__ import main
+from thermolog.__main__ import main, read_properties
 from thermolog.schemas import LINES
 
 
@@ -27,3 +27,10 @@ def test_stream_once_from_the_command_line(spark, scratch):
                  "--once"]) == 0
     got = spark.read.parquet(f"{scratch}/out").collect()
     assert [(r["year"], r["n_readings"], r["avg_temp"]) for r in got] == [(1950, 2, 20.0)]
+
+
+def test_database_properties_come_from_a_file(scratch):
+    # Made-up credentials.
+    with open(f"{scratch}/db.properties", "w") as f:
+        f.write("# serving database\nuser = reader\n\npassword=a=b#c\n")
+    assert read_properties(f"{scratch}/db.properties") == {"user": "reader", "password": "a=b#c"}

@@ -90,9 +90,16 @@ def test_run_history_over_a_folder_tree(spark, scratch):
     _write(spark, f"{root}/runs/2030-01-01/tmax_from_year_files",
            [(2000, 10.01), (2001, 12.0), (2002, 3.0)])
     _write(spark, f"{root}/runs/2030-02-01/tmax_from_year_files", [(2000, 10.0)])
+    # A run whose only part file holds nothing but its header.
+    os.makedirs(f"{root}/runs/2030-03-01/tmax_from_year_files")
+    with open(f"{root}/runs/2030-03-01/tmax_from_year_files/part-00000-a.csv", "w") as fh:
+        fh.write("year,avg_temp\n")
     got = {r["run"]: tuple(r)[1:] for r in stored.run_history_folders(spark, root).collect()}
     assert got == {"runs/2030-01-01/": (2, 1, 50.0, False),
-                   "runs/2030-02-01/": (0, 0, None, False)}
+                   "runs/2030-02-01/": (0, 0, None, False),
+                   "runs/2030-03-01/": (0, 0, None, False)}
+    assert main(["run-history-folders", root, "--out", f"{scratch}/history"]) == 0
+    assert spark.read.parquet(f"{scratch}/history").count() == 3
     assert stored.run_history_folders(spark, f"{scratch}/empty").count() == 0
 
 

@@ -20,14 +20,24 @@ from thermolog.sources import sinks
 from thermolog.streaming import yearly as streams
 
 
+def _add_target(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", default=None)
+    parser.add_argument("--jdbc-properties", metavar="FILE",
+                        help="file of key=value lines, such as user and password")
+
+
+def read_properties(path: str) -> dict[str, str]:
+    """The ``key=value`` lines of a file; blank lines and those starting with # are skipped."""
+    with open(path, encoding="utf-8") as f:
+        lines = [line.strip() for line in f]
+    return {k.strip(): v.strip() for k, _, v in (
+        line.partition("=") for line in lines if line and not line.startswith("#"))}
+
+
 def _target(args):
-    if args.jdbc_url:
-        props = {}
-        for kv in args.jdbc_property or []:
-            k, _, v = kv.partition("=")
-            props[k] = v
-        return sinks.JdbcTarget(args.jdbc_url, props)
-    return None
+    if not args.jdbc_url:
+        return None
+    return sinks.JdbcTarget(args.jdbc_url, read_properties(args.jdbc_properties) if args.jdbc_properties else {})
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -54,17 +64,13 @@ def main(argv: list[str] | None = None) -> int:
         if name in ("refresh", "quarantine"):
             c.add_argument("--out", default=None, help="output folder")
         if name in ("reconcile", "refresh"):
-            c.add_argument("--jdbc-url", default=None)
-            c.add_argument("--jdbc-property", action="append",
-                           help="key=value, for example user=... (repeatable)")
+            _add_target(c)
 
     r = sub.add_parser("reconcile-folders",
                        help="reconcile and publish two series folders of CSV part files")
     r.add_argument("stations_path")
     r.add_argument("years_path")
-    r.add_argument("--jdbc-url", default=None)
-    r.add_argument("--jdbc-property", action="append",
-                   help="key=value, for example user=... (repeatable)")
+    _add_target(r)
 
     sc = sub.add_parser("spot-check-folders",
                         help="chosen years of several series folders, as one CSV file")
@@ -75,14 +81,13 @@ def main(argv: list[str] | None = None) -> int:
     rh = sub.add_parser("run-history-folders",
                         help="reconcile every run under <root>/runs/<date>/ at once")
     rh.add_argument("root")
+    rh.add_argument("--out", default=None, help="new folder for the result as Parquet")
 
     rf = sub.add_parser("refresh-files", help="the full run from the raw text files")
     rf.add_argument("year_files", help="glob of the by-year text files")
     rf.add_argument("station_files", help="glob of the by-station text files")
     rf.add_argument("out", help="output folder")
-    rf.add_argument("--jdbc-url", default=None)
-    rf.add_argument("--jdbc-property", action="append",
-                    help="key=value, for example user=... (repeatable)")
+    _add_target(rf)
 
     sm = sub.add_parser("stream-yearly",
                         help="keep the yearly mean TMAX of a landing folder current")
@@ -120,8 +125,12 @@ def main(argv: list[str] | None = None) -> int:
             if report is not None:
                 report.show(500, truncate=False)
         elif args.job == "run-history-folders":
-            stored.run_history_folders(spark, args.root).orderBy("run").show(1000,
-                                                                          truncate=False)
+            history = stored.run_history_folders(spark, args.root)
+            if args.out:
+                history.write.parquet(args.out)
+                history = spark.read.parquet(args.out)
+            for row in history.orderBy("run").toLocalIterator():
+                print(*row, sep="\t")
         elif args.job == "refresh-files":
             refresh.refresh_from_files(spark, args.year_files, args.station_files, args.out,
                                        _target(args), raise_on_fail=True).show()

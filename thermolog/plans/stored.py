@@ -387,7 +387,7 @@ def run_history_folders(spark: SparkSession, root: str,
 
     All part files are read in one CSV scan; each row's run and side come from
     the path of its file.  A run appears when at least one of its folders
-    holds a part file.
+    holds a part file, even one with only a header.
     """
     pattern = f"{root.rstrip('/')}/runs/*/tmax_from_*_files/part-*.csv"
     try:
@@ -397,14 +397,19 @@ def run_history_folders(spark: SparkSession, root: str,
         log.warning("no stored series under %s", root)
         return spark.createDataFrame(
             [], "run STRING, total BIGINT, matched BIGINT, match_pct DOUBLE, passed BOOLEAN")
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"^(.*/)[^/]*$", 1)
-    run = F.regexp_extract(path, r"(runs/[0-9]{4}-[0-9]{2}-[0-9]{2}/)[^/]+/[^/]*$", 1)
-    rows = df.select(run.alias("run"), folder.alias("folder"), "year", "avg_temp")
-    parent = F.regexp_extract(F.col("folder"), r"^(.*/)[^/]+/$", 1)
-    sided = rows.withColumn("side", _side_of(F.col("folder"), parent))
-    return _history(sided.where(F.col("side").isNotNull()),
-                    sided.select("run").distinct(), tolerance, threshold)
+
+    def placed(path: F.Column) -> list[F.Column]:
+        """Run and side that the path of a part file names."""
+        folder = F.regexp_extract(path, r"^(.*/)[^/]*$", 1)
+        parent = F.regexp_extract(path, r"^(.*/)[^/]+/[^/]*$", 1)
+        return [run_prefix(F.regexp_extract(path, r"/(runs/[^/]+/[^/]+/)[^/]*$", 1)).alias("run"),
+                _side_of(folder, parent).alias("side")]
+
+    known = (F.col("run") != "") & F.col("side").isNotNull()
+    sided = df.select(*placed(F.col("_metadata.file_path")), "year", "avg_temp").where(known)
+    # Files are listed without their content, as those with only a header give no rows.
+    files = spark.read.format("binaryFile").load(pattern).select(*placed(F.col("path")))
+    return _history(sided, files.where(known).select("run").distinct(), tolerance, threshold)
 
 
 def series_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
