@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolog.llm.corpus import (
-    WORD, documents, keep_rows, lower_ascii, numbered, small_side, stored, text_or_empty)
+from thermolog.llm.corpus import documents, keep_rows, numbered, small_side, stored, text_or_empty
 
 SHINGLE_WORDS = 5
 BUCKETS, BAND = 128, 4
@@ -54,9 +54,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of a text's words; bytes split at, and change the case of, ASCII characters only."""
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 def shingle_set(words: np.ndarray) -> np.ndarray:
     """Sorted distinct hashes of all runs of five words, given the words' hashes."""
-    words = words.astype(np.int64).view(np.uint64)
     width = min(SHINGLE_WORDS, len(words))
     if not width:
         return words
@@ -103,20 +108,17 @@ def estimated_enough(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _of_sets(docs: DataFrame, columns, schema: str) -> DataFrame:
     """``doc_id``, ``set_digest`` and what ``columns`` makes of each document's shingle set."""
-    words = F.transform(F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(WORD), F.lit(0)),
-                        lambda w: F.xxhash64(w))
-
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), SLICE):
                 part = batch.iloc[at:at + SLICE]
-                sets = [shingle_set(np.asarray(w)) for w in part["words"]]
+                sets = [shingle_set(word_hashes(t)) for t in part["text"]]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].array,
                     "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                     **columns(sets)})
 
-    return docs.select(F.col("doc_id").cast("long"), words.alias("words")).mapInPandas(sign, schema)
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).mapInPandas(sign, schema)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
