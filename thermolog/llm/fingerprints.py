@@ -4,6 +4,9 @@ A text is a bag of words weighted by their counts.  For every sample, gamma and
 numbers drawn from a hash of the word decide which word, at which step of its weight, a
 text picks.  Two texts pick the same with a chance equal to their generalised Jaccard
 similarity: the sum of the lesser weights over the sum of the greater.
+
+Text without spaces, as in Japanese, would be one word that any edit replaces.  Longer
+words than LONGEST_WORD therefore count as all their runs of RUN characters.
 """
 
 from __future__ import annotations
@@ -25,9 +28,20 @@ SAMPLES = 64
 REMEMBERED = 40_000
 #: Distinct words of a text sampled together.
 BLOCK = 4_096
+LONGEST_WORD, RUN = 48, 6
 FIND_WORDS = re.compile(WORD).findall
 
 
+def terms_of(text: str) -> list[tuple[str, int]]:
+    """The words of a text with their counts, long ones as runs of characters."""
+    terms = Counter(FIND_WORDS(text))
+    for word in [w for w in terms if len(w) > LONGEST_WORD]:
+        times = terms.pop(word)
+        for run, n in Counter(word[i:i + RUN] for i in range(len(word) - RUN + 1)).items():
+            terms[run] += n * times
+    return sorted(terms.items())
+
+
 def gamma_table(size: int = 2 ** 16) -> np.ndarray:
     """Evenly likely values of a gamma(2, 1) number, from its distribution function."""
     x = np.concatenate([np.geomspace(1e-4, 1, 20_000), np.linspace(1, 30, 80_000)[1:]])
@@ -69,7 +83,7 @@ class Sampler:
         """The marks picked by a text; nothing for a text without words."""
         best = np.full(SAMPLES, np.inf, np.float32)
         picked = np.zeros(SAMPLES, np.uint16)
-        terms = sorted(Counter(FIND_WORDS(text)).items())
+        terms = terms_of(text)
         for at in range(0, len(terms), BLOCK):
             block = terms[at:at + BLOCK]
             new = [t for t in block if t not in self.known]
