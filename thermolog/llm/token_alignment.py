@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +29,8 @@ from thermolog.llm.word_bpe import byte_characters
 BYTE_BPE_FILE, PIECE_BPE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts that are encoded and aligned together hold about this many characters.
-BLOCK_CHARS = 250_000
+#: Texts that are encoded and aligned together hold about this many bytes.
+BLOCK_BYTES = 250_000
 #: Token ends that are merged as one piece.
 PIECE_ENDS = 65_536
 #: Most pairs of ids whose counts are sent to every task, at 17 bytes each.
@@ -143,12 +144,15 @@ def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
         aligner = Aligner(path_a, path_b)
         added = to_arrow_schema(ALIGNED)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            block = np.cumsum([len(t) for t in texts]) // BLOCK_CHARS
-            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
             for i, j in zip(cuts[:-1], cuts[1:]):
-                columns = [pa.array(c, f.type) for c, f in zip(aligner.align(texts[i:j]), added)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(i, j - i).columns, *columns], [*batch.schema.names, *added.names])
+                # Only the texts of one block become Python strings at a time.
+                part = batch.slice(i, j - i)
+                aligned = aligner.align([t or "" for t in part.column("text").to_pylist()])
+                columns = [pa.array(c, f.type) for c, f in zip(aligned, added)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*batch.schema.names, *added.names])
 
     return docs.mapInArrow(align, schema)
 
