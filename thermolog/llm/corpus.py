@@ -65,11 +65,12 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 def numbered(docs: DataFrame) -> DataFrame:
     """The rows with a number of their own in ``_row``, as ids can be missing or repeated.
 
-    They are written once, so that the numbers stay the same whenever they are read.
+    They are written once, so that the numbers stay the same whenever they are read.  A
+    column of that name waits under another one until :func:`keep_rows` gives it back.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return stored(docs.withColumnRenamed("_row", "_given_row").withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The ``numbered`` rows whose number is in ``kept``, without it."""
-    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")
+    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row").withColumnRenamed("_given_row", "_row")
