@@ -39,6 +39,8 @@ SHORT_WORD = 48
 NEVER = (1 << 62, -1)
 #: Characters whose pieces are encoded together.
 BLOCK_CHARS = 500_000
+#: Rows whose ids and decoded texts are handed on together; a batch of Spark's can have many more.
+ROWS_AT_ONCE = 500
 WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 #: str.split() also splits at these, which are not white space for the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -295,11 +297,19 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def in_parts(encoder: WordBpe, texts: pd.Series) -> Iterator[pd.DataFrame]:
+    """``token_ids`` and ``decoded`` of the texts, at most ROWS_AT_ONCE rows at a time."""
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        ids = list(encoder.encode(texts.iloc[at:at + ROWS_AT_ONCE]))
+        yield pd.DataFrame({"token_ids": ids, "decoded": [decoded(p, encoder.text) for p in ids]}, dtype=object)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text that the ids give again.
 
     One Python step does both, so that each task holds a single encoder, which is freed
-    with the task.
+    with the task.  Results are handed on in small parts, so that a task never holds those
+    of a whole batch.
     """
     path = tokenizer or tokenizer_file(WORD_BPE_FILE)
 
@@ -307,8 +317,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordBpe(path)
         for texts in batches:
-            ids = list(encoder.encode(texts))
-            yield pd.DataFrame({"token_ids": ids, "decoded": [decoded(p, encoder.text) for p in ids]}, dtype=object)
+            yield from in_parts(encoder, texts)
 
     return docs.withColumn("_both", both(text_or_empty())).withColumns({
         "token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded"),
