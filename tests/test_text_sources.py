@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from thermolog.plans import quality, yearly
 from thermolog.sources import sinks, text
@@ -39,6 +40,27 @@ def test_scans_drop_terminators_and_a_leading_byte_order_mark(spark, raw):
     assert all(not line.endswith("\r") for line in lines) and len(lines) == 3
 
 
+def test_a_folder_of_many_files_is_listed_once(spark, scratch):
+    for i in range(50):
+        with open(f"{scratch}/S{i}.csv", "w") as fh:
+            fh.write(f"line {i}\n")
+    for other in ("notes.txt", "_S.csv", ".S.csv"):
+        with open(f"{scratch}/{other}", "w") as fh:
+            fh.write("not a station\n")
+    got = text.scan_by_station(spark, f"{scratch}/S*.csv")
+    assert "(1 paths)" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(got.collect()) == sorted((f"S{i}.csv", f"line {i}") for i in range(50))
+    # A folder that matches is read too, and one that does not is left alone.
+    for name in ("T.csv", "day=1"):
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/S50.csv", "w") as fh:
+            fh.write(f"{name}\n")
+    assert sorted(r.line for r in text.scan_by_station(spark, f"{scratch}/*.csv").collect()) == sorted(
+        ["T.csv", *[f"line {i}" for i in range(50)]])
+    with pytest.raises(AnalysisException):
+        text.scan_by_station(spark, f"{scratch}/*.dat")
+
+
 def test_yearly_jobs_store_sorted_series(spark, raw):
     got = yearly.yearly_tmax_from_year_files(spark, f"{raw}/by_year/*.csv", f"{raw}/y")
     assert [tuple(r) for r in got.collect()] == [(1950, 15.0), (1951, 5.0)]
