@@ -19,6 +19,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from thermolog.llm.corpus import documents, text_or_empty, tokenizer_file
 
 WORD_BPE_FILE = "word_bpe_49k.json"
 #: Distinct pieces remembered by each Python worker, and the longest of them.
-REMEMBERED = 100_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 48
 #: Words of up to so many characters are merged by plain search for the next pair.
 SHORT_WORD = 48
@@ -88,12 +89,17 @@ class WordBpe:
         self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
         self.to_characters = dict(enumerate(byte_characters()))
         self.text = texts_by_id(self.vocab, self.special)
-        # The longest token that starts with each run of up to three characters.
-        self.reach: dict[str, int] = {}
+        # Tokens that end a word, without the mark of the end.
+        self.final = {text.removesuffix(self.end): i for text, i in self.vocab.items() if text.endswith(self.end)}
+        self.longest = max(map(len, self.final))
+        # The lengths, longest first, of the other tokens that fit each start of up to three characters.
+        lengths: dict[str, set[int]] = {}
         for text in self.vocab:
-            for n in (1, 2, 3):
-                self.reach[text[:n]] = max(self.reach.get(text[:n], 0), len(text))
-        self.longest = max(map(len, self.vocab))
+            if not (self.end and text.endswith(self.end)):
+                for n in (1, 2, 3):
+                    lengths.setdefault(text[:n], set()).add(len(text))
+        self.lengths = {start: sorted(found | {n for n in (1, 2) if start[:n] in self.vocab}, reverse=True)
+                        for start, found in lengths.items()}
         self._read_merges(spec["model"]["merges"], len(self.text))
         self.known: dict[str, bytes] = {}
 
@@ -146,22 +152,19 @@ class WordBpe:
 
     def longest_match(self, word: str) -> list[int]:
         """Greedy tokens of a word given in byte characters."""
-        vocab, reach, n, at, out = self.vocab, self.reach, len(word), 0, []
-        whole = vocab.get(word + self.end)
-        if whole is not None:
-            return [whole]
+        vocab, final, lengths, n, at, out = self.vocab, self.final, self.lengths, len(word), 0, []
         while at < n:
-            if n - at <= self.longest and (token := vocab.get(word[at:] + self.end)) is not None:
+            if n - at <= self.longest and (token := final.get(word[at:])) is not None:
                 out.append(token)
                 break
             start = word[at:at + 3]
-            while start not in reach:
+            while start not in lengths:
                 start = start[:-1]
-            end = min(n - 1, at + reach[start])
-            while (token := vocab.get(word[at:end])) is None:
-                end -= 1
+            for length in lengths[start]:
+                if at + length < n and (token := vocab.get(word[at:at + length])) is not None:
+                    break
             out.append(token)
-            at = end
+            at += length
         return out
 
     def merged(self, word: str) -> list[int]:
@@ -236,8 +239,11 @@ class WordBpe:
         words = list({w for ws in split.values() for w in ws if isinstance(w, str)})
         packed: dict[str | int, bytes] = {i: i.to_bytes(4, "little") for i in self.special.values()}
         if words:
-            packed |= {w: np.array(t, "<u4").tobytes() for w, t in zip(words, self.encode_words(words))}
-        return {p: b"".join(map(packed.__getitem__, ws)) for p, ws in split.items()}
+            tokens, at = self.encode_words(words), 0
+            flat = np.fromiter(chain.from_iterable(tokens), "<u4").tobytes()
+            for word, ids in zip(words, tokens):
+                packed[word] = flat[at:(at := at + 4 * len(ids))]
+        return {p: packed[ws[0]] if len(ws) == 1 else b"".join(map(packed.__getitem__, ws)) for p, ws in split.items()}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text, packed as little-endian unsigned 32-bit integers."""
