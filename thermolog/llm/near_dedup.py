@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ PACK = 500
 #: Documents whose sets are held by a task at once.
 SLICE = 500
 
-SIGNED = "doc_id long, n_shingles long, set_digest binary, registers binary, bands array<long>"
+SIGNED = "doc_id long, set_digest binary, n_shingles long, registers binary, bands array<long>"
 SETS = "doc_id long, set_digest binary, shingles array<long>"
+RAREST = "doc_id long, set_digest binary, size long, rarest array<long>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -108,17 +110,17 @@ def estimated_enough(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _of_sets(docs: DataFrame, columns, schema: str) -> DataFrame:
     """``doc_id``, ``set_digest`` and what ``columns`` makes of each document's shingle set."""
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                part = batch.iloc[at:at + SLICE]
-                sets = [shingle_set(word_hashes(t)) for t in part["text"]]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].array,
-                    "set_digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    **columns(sets)})
+            for at in range(0, batch.num_rows, SLICE):
+                # Only the texts of one slice become Python objects at a time.
+                part = batch.slice(at, SLICE)
+                sets = [shingle_set(word_hashes(t)) for t in part.column("text").to_pylist()]
+                digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id"), "set_digest": digests, **columns(sets)})
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).mapInPandas(sign, schema)
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).mapInArrow(sign, schema)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -210,21 +212,21 @@ def pairs_by_rarest(crowded: DataFrame, groups: DataFrame, docs: DataFrame) -> D
     ``rest`` counts the shingles of a set from one of its rarest on.  The first shingle that
     two similar sets share leaves enough of both for the overlap they need.
     """
-    def shingles_of(ids: DataFrame) -> DataFrame:
-        return full_sets(docs.join(small_side(ids, 1_000_000), "doc_id", "left_semi")).select("doc_id", "shingles")
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return docs.join(small_side(ids, 1_000_000), "doc_id", "left_semi")
 
     counted = stored(crowded.orderBy(F.xxhash64("doc_id")).limit(COUNTED_SETS), "counted-ids")
-    common = shingles_of(counted).select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+    common = full_sets(texts_of(counted)).select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("n")).filter("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).collect()
     known = np.array(sorted(map(tuple, common)), np.int64).reshape(-1, 2)
     order = docs.sparkSession.sparkContext.broadcast((known[:, 0].copy(), known[:, 1].copy()))
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "size": b["shingles"].map(len),
-                                "rarest": [rarest(np.sort(s), *order.value) for s in b["shingles"]]})
+    def columns(sets: list[np.ndarray]) -> dict:
+        return {"size": [len(s) for s in sets],
+                "rarest": [rarest(np.sort(s.view(np.int64)), *order.value) for s in sets]}
 
-    chosen = with_group(shingles_of(crowded).mapInPandas(choose, "doc_id long, size long, rarest array<long>"),
+    # Sets are made and reduced in one Python step: a second would keep as many processes again on each executor.
+    chosen = with_group(_of_sets(texts_of(crowded), columns, RAREST),
                         groups, "doc_id").withColumnRenamed("group_doc_id", "component")
     chosen = stored(chosen.select("doc_id", "size", "component", F.posexplode("rarest").alias("at", "shingle")).select(
         "doc_id", "size", "component", "shingle", (F.col("size") - F.col("at")).alias("rest")), "rarest")

@@ -17,6 +17,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,14 +121,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None
     basis = np.linalg.svd(weights * scale, full_matrices=False)[2][:DIMENSIONS].T * scale[:, None]
     model = docs.sparkSession.sparkContext.broadcast((basis, _unit(weights @ basis), marks))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         basis, sample, marks = model.value
         known: dict[str, int] = {}
         for texts in batches:
-            terms = np.stack([term_weights(t, known) for t in texts]) if len(texts) else np.zeros((0, TERMS))
-            scores = vote(_unit(terms @ basis), sample, marks)
-            yield pd.Series(np.where(terms.any(axis=1), scores, marks.mean()))
+            scores = np.empty(len(texts))
+            for at in range(0, len(texts), BLOCK):
+                # Only the texts of one block become Python strings at a time.
+                terms = np.stack([term_weights(t, known) for t in texts.slice(at, BLOCK).to_pylist()])
+                scores[at:at + BLOCK] = np.where(
+                    terms.any(axis=1), vote(_unit(terms @ basis), sample, marks), marks.mean())
+            yield pa.array(scores)
 
     return docs.withColumn("score", score(text_or_empty()))
 

@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -314,16 +315,19 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text that the ids give again.
 
     One Python step does both, so that each task holds a single encoder, which is freed
-    with the task.  Results are handed on in small parts, so that a task never holds those
-    of a whole batch.
+    with the task.  Texts are read and results handed on in small parts, so that a task never
+    holds those of a whole batch as Python objects.
     """
     path = tokenizer or tokenizer_file(WORD_BPE_FILE)
 
-    @F.pandas_udf("token_ids binary, decoded string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordBpe(path)
         for texts in batches:
-            yield from in_parts(encoder, texts)
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                for part in in_parts(encoder, texts.slice(at, ROWS_AT_ONCE).to_pandas()):
+                    yield pa.StructArray.from_arrays(
+                        [pa.array(part["token_ids"], pa.binary()), pa.array(part["decoded"], pa.string())], part.columns)
 
     return docs.withColumn("_both", both(text_or_empty())).withColumns({
         "token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded"),
